@@ -8,6 +8,8 @@ projection, with no join at all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,13 @@ FACT_COLUMNS = (
 )
 
 
-def fact_order_items(silver_items: DataFrame, rates: dict | None = None) -> DataFrame:
+def fact_order_items(silver_items: DataFrame, rates: dict | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Amounts, date key, coupon flag and INR conversion for every silver order line.
 
     Money is exact: prices, percentages and taxes are re-read as decimals
     (a double holding a 4-decimal value converts back exactly), products
-    are rounded up in decimal and published as doubles.
+    are rounded up in decimal and published as doubles. Columns named in
+    ``keep`` are carried through after the fact's own.
     """
     price = F.col("unit_price").cast(numbers.PRICE)
     pct = F.col("discount_pct").cast(numbers.PERCENT)
@@ -58,6 +61,7 @@ def fact_order_items(silver_items: DataFrame, rates: dict | None = None) -> Data
         F.col("tax_amount").cast("double").alias("tax_amount"),
         net.cast("double").alias("net_amount"),
         inr.alias("net_amount_inr"),
+        *keep,
     )
 
 

@@ -105,3 +105,21 @@ def align_to_schema(df: DataFrame, stored: T.StructType) -> DataFrame:
         for f in stored.fields
     ] + [F.col(n) for n in df.columns if n not in kept]
     return df.select(*columns)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the cluster's file system."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the calling job created earlier in the same run."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    fs.delete(hadoop_path, True)
