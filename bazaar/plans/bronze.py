@@ -37,3 +37,14 @@ def bronze_frame(spark: SparkSession, base: str, build: str, loaded_at) -> DataF
     schema = feeds.SCHEMAS[feed]
     raw = feeds.read_feed(spark, base, feed)
     return land(raw, schema.fieldNames(), loaded_at)
+
+
+def bronze_from_csv(spark: SparkSession, glob: str, feed: str, loaded_at, sep: str = ",") -> DataFrame:
+    """Land headed CSV files of one feed under its fixed business schema, with file lineage.
+
+    Order-line files carry only the 13 text fields; their lineage is the
+    path of the file each line was read from.
+    """
+    schema = feeds.ORDER_ITEMS if feed == "raw_order_items" else feeds.SCHEMAS[feed]
+    raw = feeds.csv_scan(spark, glob, schema, sep)
+    return land(raw, schema.fieldNames(), loaded_at)

@@ -82,7 +82,9 @@ def read_feed_as_landed(spark: SparkSession, base: str, name: str) -> DataFrame:
 def csv_scan(spark: SparkSession, glob: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read many headed CSV files under a fixed schema, bound by position.
 
-    Padding is kept: the repairs downstream decide what to trim.
+    Padding is kept: the repairs downstream decide what to trim. CSV has
+    no NULL distinct from an empty field, so empty fields read as NULL;
+    malformed fields of typed columns read as NULL too.
     """
     return (
         spark.read.schema(schema)
