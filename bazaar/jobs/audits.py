@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.jobs import workspace
 from bazaar.jobs.builds import (
+    SILVER_PRODUCTS_ROWS_SQL,
     DIM_CUSTOMERS_ROWS_SQL,
     DIM_DATE_ROWS_SQL,
     DIM_PRODUCTS_ROWS_SQL,
@@ -139,6 +140,17 @@ def late_arriving_lines(spark: SparkSession, base: str) -> DataFrame:
     return audits.late_arriving_lines(read_feed(spark, base, "raw_order_items"))
 
 
+def product_category_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Products whose category code differs from their brand's."""
+    star = _star(spark, base)
+    return audits.product_category_mismatch(star.silver_products, star.silver_brands)
+
+
+def landing_latency_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per landing day, how many files and lines landed and how late they were."""
+    return audits.landing_latency_daily(read_feed(spark, base, "raw_order_items"))
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 DUPLICATE_CATEGORY_CODES_SQL = """
@@ -359,3 +371,25 @@ COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     for table, cols in LANDED_COLUMNS.items()
     for col, is_text in cols
 )
+
+PRODUCT_CATEGORY_MISMATCH_SQL = f"""WITH {SILVER_PRODUCTS_ROWS_SQL}, {SILVER_BRANDS_ROWS_SQL},
+brand_category AS (
+  SELECT brand_code, min(category_code) AS brand_category_code FROM silver_brands
+  WHERE brand_code IS NOT NULL GROUP BY 1
+)
+SELECT DISTINCT p.product_id, p.brand_code, p.category_code AS product_category_code, b.brand_category_code
+FROM silver_products p JOIN brand_category b ON p.brand_code = b.brand_code
+WHERE p.category_code IS DISTINCT FROM b.brand_category_code"""
+
+LANDING_LATENCY_DAILY_SQL = f"""
+WITH parsed AS (
+  SELECT landing_file, landed_at, {ORDER_TS_PARSE_SQL} AS ts FROM raw_order_items
+),
+delays AS (
+  SELECT *, (epoch(landed_at) - epoch(ts)) / 60 AS delay_minutes FROM parsed
+)
+SELECT CAST(landed_at AS DATE) AS landed_date, count(DISTINCT landing_file) AS files, count(*) AS line_count,
+  CAST(count_if(ts IS NULL) AS BIGINT) AS unparsed_ts_lines, avg(delay_minutes) AS avg_delay_minutes,
+  CAST(trunc(max(delay_minutes)) AS BIGINT) AS max_delay_minutes,
+  CAST(count_if(COALESCE(delay_minutes > 1440, false)) AS BIGINT) AS late_lines
+FROM delays GROUP BY 1"""

@@ -163,6 +163,11 @@ def heavy_hitter_products(spark: SparkSession, base: str) -> DataFrame:
     return customers.heavy_hitter_products(_star(spark, base).fact, 0.01)
 
 
+def returns_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly returned lines, units and refunded INR, and the share of lines returned."""
+    return reports.returns_summary(_star(spark, base).fact)
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 LINE_MEASURES_SQL = """count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS units,
@@ -399,3 +404,11 @@ counts AS (
 )
 SELECT product_id, CAST(c AS DOUBLE) AS est_lines, CAST(c AS DOUBLE) / t AS share
 FROM counts WHERE c >= 0.01 * t"""
+
+RETURNS_SUMMARY_SQL = f"""WITH {FACT_ROWS_SQL}
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_start, count(*) AS line_count,
+  CAST(count_if(quantity < 0) AS BIGINT) AS return_lines,
+  CAST(sum(CASE WHEN quantity < 0 THEN -quantity END) AS BIGINT) AS returned_units,
+  CAST(sum(CASE WHEN quantity < 0 THEN -net_amount_inr END) AS BIGINT) AS refunded_inr,
+  CAST(count_if(quantity < 0) AS DOUBLE) / count(*) AS return_rate
+FROM fact WHERE transaction_date IS NOT NULL GROUP BY 1"""

@@ -287,3 +287,34 @@ def late_arriving_lines(raw_items: DataFrame, late_after_seconds: int = 86400) -
         F.count_if(delay > late_after_seconds).alias("late_lines"),
         F.max(delay).cast("bigint").alias("max_delay_seconds"),
     )
+
+
+def product_category_mismatch(silver_products: DataFrame, silver_brands: DataFrame) -> DataFrame:
+    """Distinct products whose own category code differs from their brand's category code.
+
+    Brands are reduced to one category per code first, so a repeated
+    brand row never multiplies products.
+    """
+    brand_category = silver_brands.where(F.col("brand_code").isNotNull()).groupBy("brand_code").agg(
+        F.min("category_code").alias("brand_category_code"))
+    return (
+        silver_products.select("product_id", "brand_code", F.col("category_code").alias("product_category_code"))
+        .distinct()
+        .join(brand_category, "brand_code")
+        .where(~F.col("product_category_code").eqNullSafe(F.col("brand_category_code")))
+        .select("product_id", "brand_code", "product_category_code", "brand_category_code")
+    )
+
+
+def landing_latency_daily(raw_items: DataFrame) -> DataFrame:
+    """Per landing day: files, lines, unparsed order times, average and worst delay, lines over a day late."""
+    ts = dates.timestamp_from_text(F.col("order_ts"))
+    delay_minutes = (F.unix_timestamp("landed_at") - F.unix_timestamp(ts)) / 60
+    return raw_items.groupBy(F.to_date("landed_at").alias("landed_date")).agg(
+        F.countDistinct("landing_file").alias("files"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(ts.isNull()).alias("unparsed_ts_lines"),
+        F.avg(delay_minutes).alias("avg_delay_minutes"),
+        F.max(delay_minutes).cast("bigint").alias("max_delay_minutes"),
+        F.count_if(delay_minutes > 24 * 60).alias("late_lines"),
+    )

@@ -173,11 +173,17 @@ def month_over_month_growth(monthly: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_daily(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact lines and a HyperLogLog++ estimate of distinct buyers per day."""
+def approx_distinct_customers_daily(fact: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact lines and a HyperLogLog estimate of distinct buyers per day.
+
+    The DataSketches HLL sketch keeps an exact list of hashed ids while a
+    day's count is small and switches to 2^``lg_k`` registers (about 0.8%
+    standard error at 14) as it grows; sketches merge map-side, so a day's
+    buyers are never collected in one place.
+    """
     return fact.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double").alias("approx_customers"),
     )
 
 

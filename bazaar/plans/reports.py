@@ -203,3 +203,16 @@ def weekend_vs_weekday_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.countDistinct("transaction_date").alias("days"),
         F.sum(NET).cast("bigint").alias(NET),
     )
+
+
+def returns_summary(fact: DataFrame) -> DataFrame:
+    """Per month: lines, returned lines (negative quantity), returned units, refunded INR, return rate."""
+    is_return = F.col("quantity") < 0
+    return fact.where(F.col("transaction_date").isNotNull()).groupBy(
+        dates.month_start(F.col("transaction_date")).alias("month_start")
+    ).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(is_return).alias("return_lines"),
+        F.sum(F.when(is_return, -F.col("quantity"))).cast("bigint").alias("returned_units"),
+        F.sum(F.when(is_return, -F.col(NET))).cast("bigint").alias("refunded_inr"),
+    ).withColumn("return_rate", (F.col("return_lines") / F.col("line_count")).cast("double"))

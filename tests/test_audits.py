@@ -8,7 +8,7 @@ NAMES = [
     "repaired_category_codes", "rating_count_audit", "row_reconciliation", "fact_preview",
     "column_null_profile", "parse_failure_counts", "unmatched_regions", "fact_orphan_keys", "currency_coverage",
     "table_profile", "fact_dates_missing_from_calendar", "order_items_quarantine",
-    "order_line_conflicts", "late_arriving_lines",
+    "order_line_conflicts", "late_arriving_lines", "product_category_mismatch", "landing_latency_daily",
 ]
 
 
