@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import dates
 from bazaar.operators.ranking import global_position, ntile_by_position
+from bazaar.session import shared_folder
 
 NET = "net_amount_inr"
 
@@ -84,14 +85,17 @@ def customer_rfm_scores(summary: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataF
     """Quintile scores on recency, frequency and spend, exact and distributed.
 
     Each score ranks all customers; ``global_position`` gives the exact
-    rank without moving every customer into one task.
+    rank without moving every customer into one task. The per-customer
+    inputs are checkpointed once, so the three rankings and the count
+    read them back instead of recomputing the fact.
     """
+    shared_folder(summary.sparkSession)
     base = summary.where(F.col("last_order_date").isNotNull()).select(
         "customer_id",
         F.datediff(F.lit(as_of), F.col("last_order_date")).cast("int").alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.coalesce(F.col(NET), F.lit(0)).cast("bigint").alias("monetary"),
-    )
+    ).checkpoint()
     total = base.select(F.count(F.lit(1))).scalar()
     scored = base
     for score, key in (("r_score", F.col("recency_days").desc()),

@@ -103,7 +103,7 @@ def product_recommendations(
     lines = fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
     feedback = lines.groupBy("customer_id", "product_id").agg(
         F.sum(F.greatest(F.coalesce("quantity", F.lit(1)), F.lit(1))).cast("float").alias("strength")
-    )
+    ).checkpoint()
     users = dense_ids(feedback, "customer_id", "user")
     items = dense_ids(feedback, "product_id", "item")
     ratings = feedback.join(users, "customer_id").join(items, "product_id").checkpoint()
