@@ -32,21 +32,29 @@ def _star(spark: SparkSession, base: str) -> Star:
     return Star(configure(spark), base)
 
 
+def _feed(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return read_feed(configure(spark), base, name)
+
+
+def _landed(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return read_feed_as_landed(configure(spark), base, name)
+
+
 def duplicate_category_codes(spark: SparkSession, base: str) -> DataFrame:
     """Category codes repeated in the feed once case and spaces are ignored."""
-    return audits.duplicate_category_codes(read_feed(spark, base, "raw_categories"))
+    return audits.duplicate_category_codes(_feed(spark, base, "raw_categories"))
 
 
 def duplicate_product_ids(spark: SparkSession, base: str) -> DataFrame:
     """Product ids the feed repeats, and how many distinct versions they have."""
-    raw = read_feed(spark, base, "raw_products")
+    raw = _feed(spark, base, "raw_products")
     return audits.versioned_keys(raw.where(raw.product_id.isNotNull()), ["product_id"],
                                  PRODUCTS.fieldNames())
 
 
 def duplicate_customer_ids(spark: SparkSession, base: str) -> DataFrame:
     """Customer ids the feed repeats, and how many distinct versions they have."""
-    raw = read_feed(spark, base, "raw_customers")
+    raw = _feed(spark, base, "raw_customers")
     return audits.versioned_keys(raw.where(raw.customer_id.isNotNull()), ["customer_id"], raw.columns)
 
 
@@ -58,7 +66,7 @@ def repaired_category_codes(spark: SparkSession, base: str) -> DataFrame:
 
 def rating_count_audit(spark: SparkSession, base: str) -> DataFrame:
     """Negative and missing rating counts before and after repair."""
-    return audits.rating_count_audit(read_feed(spark, base, "raw_products"))
+    return audits.rating_count_audit(_feed(spark, base, "raw_products"))
 
 
 def row_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -81,13 +89,13 @@ def fact_preview(spark: SparkSession, base: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
     """NULLs, blanks and distinct values of every column of every raw feed."""
-    return audits.column_null_profile({n: read_feed_as_landed(spark, base, n) for n in FEEDS})
+    return audits.column_null_profile({n: _landed(spark, base, n) for n in FEEDS})
 
 
 def parse_failure_counts(spark: SparkSession, base: str) -> DataFrame:
     """Raw values that are present but fail to parse, per parsed field."""
     return audits.parse_failure_counts(
-        {n: read_feed(spark, base, n) for n in ("raw_order_items", "raw_products", "raw_calendar")}
+        {n: _feed(spark, base, n) for n in ("raw_order_items", "raw_products", "raw_calendar")}
     )
 
 
@@ -109,7 +117,7 @@ def currency_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, base: str) -> DataFrame:
     """Row and column count of each raw feed."""
-    return audits.table_profile({n: read_feed_as_landed(spark, base, n) for n in FEEDS})
+    return audits.table_profile({n: _landed(spark, base, n) for n in FEEDS})
 
 
 def fact_dates_missing_from_calendar(spark: SparkSession, base: str) -> DataFrame:
@@ -125,19 +133,19 @@ def order_items_quarantine(spark: SparkSession, base: str) -> DataFrame:
     table for the silver build; the quarantine table is returned.
     """
     lake = workspace(spark, "quarantine")
-    good, bad = audits.split_order_lines(read_feed(spark, base, "raw_order_items"))
+    good, bad = audits.split_order_lines(_feed(spark, base, "raw_order_items"))
     lake.replace(good, "bronze", "order_items_validated")
     return lake.replace(bad, "bronze", "order_items_quarantine")
 
 
 def order_line_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Order lines sent more than once and how their versions disagree."""
-    return audits.order_line_conflicts(read_feed(spark, base, "raw_order_items"), ORDER_ITEM_FIELDS)
+    return audits.order_line_conflicts(_feed(spark, base, "raw_order_items"), ORDER_ITEM_FIELDS)
 
 
 def late_arriving_lines(spark: SparkSession, base: str) -> DataFrame:
     """Per landing file, lines that arrived more than a day after their order time."""
-    return audits.late_arriving_lines(read_feed(spark, base, "raw_order_items"))
+    return audits.late_arriving_lines(_feed(spark, base, "raw_order_items"))
 
 
 def product_category_mismatch(spark: SparkSession, base: str) -> DataFrame:
@@ -148,7 +156,7 @@ def product_category_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def landing_latency_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per landing day, how many files and lines landed and how late they were."""
-    return audits.landing_latency_daily(read_feed(spark, base, "raw_order_items"))
+    return audits.landing_latency_daily(_feed(spark, base, "raw_order_items"))
 
 
 # --- DuckDB statements of the same results -------------------------------------------
