@@ -1,0 +1,27 @@
+"""Small profiling operators: counts, counts per key and distinct values.
+
+Each returns a DataFrame, so a profile is one more Spark job rather than
+a driver-side loop over rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
+    """One row holding the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def count_by(df: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
+    """Rows per key (NULL keys form their own group)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct combinations of ``columns``."""
+    return df.select(*columns).distinct()

@@ -1,0 +1,12 @@
+"""Profiling operators on small made-up rows."""
+
+from bazaar.operators import dedupe, profile
+
+
+def test_counts_and_distincts(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("b", 3)], "k string, v int")
+    assert profile.row_count(df).first().row_count == 4
+    assert sorted(map(tuple, profile.count_by(df, ["k"]).collect()), key=repr) == sorted(
+        [("a", 2), (None, 1), ("b", 1)], key=repr)
+    assert profile.distinct_values(df, ["k"]).count() == 3
+    assert [tuple(r) for r in dedupe.duplicate_keys(df, ["k"]).collect()] == [("a", 2)]
