@@ -71,3 +71,43 @@ class Star:
     @cached_property
     def dim_categories(self) -> DataFrame:
         return gold.dim_categories(self.silver_categories)
+
+
+class StoredStar:
+    """The same star schema read back from stored tables of a ``Lakehouse``.
+
+    Reports run over it read the compact gold and silver tables instead
+    of re-deduplicating the raw order lines, which is how a scheduled
+    reporting job should consume a refresh.
+    """
+
+    def __init__(self, lake):
+        self.lake = lake
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.lake.table("gold", "fact_order_items")
+
+    @property
+    def dim_products(self) -> DataFrame:
+        return self.lake.table("gold", "dim_products")
+
+    @property
+    def dim_customers(self) -> DataFrame:
+        return self.lake.table("gold", "dim_customers")
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self.lake.table("gold", "dim_date")
+
+    @property
+    def dim_categories(self) -> DataFrame:
+        return self.lake.table("gold", "dim_categories")
+
+    @property
+    def silver_products(self) -> DataFrame:
+        return self.lake.table("silver", "products")
+
+    @property
+    def silver_customers(self) -> DataFrame:
+        return self.lake.table("silver", "customers")

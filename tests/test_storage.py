@@ -68,3 +68,16 @@ def test_bronze_keeps_rows_unchanged(spark):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert bronze.select("_ingested_at").distinct().count() == 1
+
+
+def test_reports_over_stored_tables_equal_reports_over_feeds(spark, lake):
+    from bazaar.plans import reports
+    from bazaar.plans.star import Star, StoredStar
+
+    base = data_dir("sf0.001")
+    Refresh(spark, base, lake).run_all()
+    stored = StoredStar(lake)
+    live = Star(spark, base)
+    a = reports.sales_by_category(stored.fact, stored.dim_products)
+    b = reports.sales_by_category(live.fact, live.dim_products)
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
