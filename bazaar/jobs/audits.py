@@ -190,10 +190,10 @@ SELECT b.category_code, count(*) AS brand_rows,
 FROM silver_brands b GROUP BY 1"""
 
 RATING_COUNT_AUDIT_SQL = """
-SELECT CAST(count_if(rating_count < 0) AS BIGINT) AS negative_before,
+SELECT CAST(count_if(COALESCE(rating_count < 0, false)) AS BIGINT) AS negative_before,
   CAST(count_if(rating_count IS NULL) AS BIGINT) AS null_before,
   CAST(0 AS BIGINT) AS negative_after, CAST(0 AS BIGINT) AS null_after,
-  CAST(count_if(rating_count IS NULL OR rating_count = 0) AS BIGINT) AS zero_after
+  CAST(count_if(rating_count IS NULL OR COALESCE(rating_count = 0, false)) AS BIGINT) AS zero_after
 FROM raw_products"""
 
 ROW_RECONCILIATION_SQL = f"""WITH {SILVER_CATEGORIES_ROWS_SQL}, {SILVER_CALENDAR_ROWS_SQL},
@@ -253,7 +253,7 @@ PARSE_FAILS_SQL = {
 
 PARSE_FAILURE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS table_name, '{field}' AS column_name, count({field}) AS present, "
-    f"CAST(count_if({fails}) AS BIGINT) AS failed FROM {table}"
+    f"CAST(count_if(COALESCE({fails}, false)) AS BIGINT) AS failed FROM {table}"
     for table, fields in PARSE_FAILS_SQL.items()
     for field, fails in fields.items()
 )
@@ -374,7 +374,7 @@ LANDED_COLUMNS = {
 COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS row_count, "
     f"CAST(count_if({col} IS NULL) AS BIGINT) AS null_count, "
-    + (f"CAST(count_if(trim({col}, ' ') = '') AS BIGINT)" if is_text else "CAST(0 AS BIGINT)")
+    + (f"CAST(count_if(COALESCE(trim({col}, ' ') = '', false)) AS BIGINT)" if is_text else "CAST(0 AS BIGINT)")
     + f" AS blank_count, count(DISTINCT {col}) AS distinct_count FROM {table}"
     for table, cols in LANDED_COLUMNS.items()
     for col, is_text in cols

@@ -168,6 +168,12 @@ def returns_summary(spark: SparkSession, base: str) -> DataFrame:
     return reports.returns_summary(_star(spark, base).fact)
 
 
+def product_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, buyers, returns and category rank per product."""
+    star = _star(spark, base)
+    return reports.product_performance(star.fact, star.dim_products)
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 LINE_MEASURES_SQL = """count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS units,
@@ -407,8 +413,22 @@ FROM counts WHERE c >= 0.01 * t"""
 
 RETURNS_SUMMARY_SQL = f"""WITH {FACT_ROWS_SQL}
 SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_start, count(*) AS line_count,
-  CAST(count_if(quantity < 0) AS BIGINT) AS return_lines,
+  CAST(count_if(COALESCE(quantity < 0, false)) AS BIGINT) AS return_lines,
   CAST(sum(CASE WHEN quantity < 0 THEN -quantity END) AS BIGINT) AS returned_units,
   CAST(sum(CASE WHEN quantity < 0 THEN -net_amount_inr END) AS BIGINT) AS refunded_inr,
-  CAST(count_if(quantity < 0) AS DOUBLE) / count(*) AS return_rate
+  CAST(count_if(COALESCE(quantity < 0, false)) AS DOUBLE) / count(*) AS return_rate
 FROM fact WHERE transaction_date IS NOT NULL GROUP BY 1"""
+
+PRODUCT_PERFORMANCE_SQL = f"""{PRODUCT_CATEGORY_SQL},
+per_product AS (
+  SELECT f.product_id, count(*) AS line_count, CAST(sum(f.quantity) AS BIGINT) AS units,
+    CAST(sum(f.net_amount_inr) AS BIGINT) AS net_amount_inr, count(DISTINCT f.customer_id) AS buyers,
+    CAST(count_if(COALESCE(f.quantity < 0, false)) AS BIGINT) AS return_lines,
+    min(f.transaction_date) AS first_sale_date, max(f.transaction_date) AS last_sale_date
+  FROM fact f WHERE f.product_id IS NOT NULL GROUP BY 1
+)
+SELECT p.product_id, pc.category_name, p.line_count, p.units, p.net_amount_inr, p.buyers, p.return_lines,
+  p.first_sale_date, p.last_sale_date,
+  CAST(rank() OVER (PARTITION BY pc.category_name ORDER BY p.net_amount_inr DESC NULLS LAST) AS INTEGER)
+    AS category_rank
+FROM per_product p LEFT JOIN product_category pc ON p.product_id = pc.product_id"""

@@ -216,3 +216,27 @@ def returns_summary(fact: DataFrame) -> DataFrame:
         F.sum(F.when(is_return, -F.col("quantity"))).cast("bigint").alias("returned_units"),
         F.sum(F.when(is_return, -F.col(NET))).cast("bigint").alias("refunded_inr"),
     ).withColumn("return_rate", (F.col("return_lines") / F.col("line_count")).cast("double"))
+
+
+def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Per product: lines, units, INR net sales, distinct buyers, returned lines, first and last sale,
+    and its sales rank within its category.
+
+    The per-product aggregate runs before the category join, and the
+    rank is a window per category over one row per product.
+    """
+    per_product = fact.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(NET).cast("bigint").alias(NET),
+        F.countDistinct("customer_id").alias("buyers"),
+        F.count_if(F.col("quantity") < 0).alias("return_lines"),
+        F.min("transaction_date").alias("first_sale_date"),
+        F.max("transaction_date").alias("last_sale_date"),
+    )
+    named = per_product.join(one_per_key(dim_products, "product_id", "category_name"), "product_id", "left")
+    rank = F.rank().over(Window.partitionBy("category_name").orderBy(F.col(NET).desc_nulls_last()))
+    return named.select(
+        "product_id", "category_name", "line_count", "units", NET, "buyers", "return_lines",
+        "first_sale_date", "last_sale_date", rank.cast("int").alias("category_rank"),
+    )
