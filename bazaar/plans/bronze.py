@@ -28,15 +28,18 @@ def land(raw: DataFrame, business_columns, loaded_at, source: str | None = None)
     return landed.select(*business_columns, "_source_file", "_ingested_at")
 
 
-def bronze_frame(spark: SparkSession, base: str, build: str, loaded_at) -> DataFrame:
-    """The rows of one bronze build, read from the feed in ``base``."""
+def land_feed(read, build: str, loaded_at) -> DataFrame:
+    """The rows of one bronze build; ``read`` maps a feed name to its scan."""
     feed = BRONZE_FEEDS[build]
+    raw = read(feed)
     if feed == "raw_order_items":
-        raw = feeds.read_feed(spark, base, feed)
         return land(raw, feeds.ORDER_ITEM_FIELDS, loaded_at, source="landing_file")
-    schema = feeds.SCHEMAS[feed]
-    raw = feeds.read_feed(spark, base, feed)
-    return land(raw, schema.fieldNames(), loaded_at)
+    return land(raw, feeds.SCHEMAS[feed].fieldNames(), loaded_at)
+
+
+def bronze_frame(spark: SparkSession, base: str, build: str, loaded_at) -> DataFrame:
+    """The rows of one bronze build, read from the Parquet feed in ``base``."""
+    return land_feed(feeds.parquet_feeds(spark, base), build, loaded_at)
 
 
 def bronze_from_csv(spark: SparkSession, glob: str, feed: str, loaded_at, sep: str = ",") -> DataFrame:

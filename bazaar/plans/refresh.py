@@ -16,7 +16,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.plans import bronze, gold, silver
-from bazaar.sources.feeds import read_feed
+from bazaar.sources.feeds import parquet_feeds
 from bazaar.sources.storage import LAYERS, Lakehouse
 
 
@@ -30,13 +30,13 @@ class Build:
 
 
 def _raw(name):
-    return lambda r: read_feed(r.spark, r.base, name)
+    return lambda r: r.read(name)
 
 
 BUILDS: dict[str, Build] = {
     **{
         name: Build("bronze", name.removeprefix("bronze_"), (),
-                    (lambda n: lambda r: bronze.bronze_frame(r.spark, r.base, n, r.run_ts))(name),
+                    (lambda n: lambda r: bronze.land_feed(r.read, n, r.run_ts))(name),
                     merge_schema=name in ("bronze_products", "bronze_brands"))
         for name in bronze.BRONZE_FEEDS
     },
@@ -87,14 +87,20 @@ class RowCountMismatch(RuntimeError):
 
 
 class Refresh:
-    """Builds tables from the feeds in ``base`` into ``lakehouse``."""
+    """Builds tables from the feeds in ``base`` into ``lakehouse``.
+
+    ``reader`` maps a feed name to its DataFrame; by default the feeds are
+    Parquet tables in ``base`` (see ``sources.feeds.csv_feeds`` for CSV
+    landing folders).
+    """
 
     def __init__(self, spark: SparkSession, base: str, lakehouse: Lakehouse,
-                 run_ts: datetime | None = None):
+                 run_ts: datetime | None = None, reader: Callable[[str], DataFrame] | None = None):
         self.spark = spark
         self.base = base
         self.lakehouse = lakehouse
         self.run_ts = run_ts or datetime.now(timezone.utc)
+        self.read = reader or parquet_feeds(spark, base)
         self.done: dict[str, DataFrame] = {}
 
     def stored(self, name: str) -> DataFrame:

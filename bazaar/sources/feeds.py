@@ -101,3 +101,28 @@ def with_lineage(df: DataFrame, loaded_at, source: str | None = None) -> DataFra
     """Add ``_source_file`` (the file each row was read from, or ``source`` column) and ``_ingested_at``."""
     src = F.col(source) if source else F.col("_metadata.file_path")
     return df.withColumns({"_source_file": src, "_ingested_at": F.lit(loaded_at).cast("timestamp")})
+
+
+def parquet_feeds(spark: SparkSession, base: str):
+    """A feed reader over Parquet tables named after the feeds in ``base``."""
+    return lambda name: read_feed(spark, base, name)
+
+
+def csv_feeds(spark: SparkSession, root: str, sep: str = ","):
+    """A feed reader over landing folders of headed CSV files, ``root/<feed>/*.csv``.
+
+    Order-line files carry no landing columns of their own: each line's
+    ``landing_file`` is the path of its file and ``landed_at`` the file's
+    modification time, as the landing system stamps them.
+    """
+    def read(name: str) -> DataFrame:
+        if name == "raw_order_items":
+            lines = csv_scan(spark, f"{root}/{name}/*.csv", ORDER_ITEMS, sep)
+            return lines.select(
+                *ORDER_ITEM_FIELDS,
+                F.col("_metadata.file_path").alias("landing_file"),
+                F.col("_metadata.file_modification_time").alias("landed_at"),
+            )
+        return csv_scan(spark, f"{root}/{name}/*.csv", SCHEMAS[name], sep)
+
+    return read
