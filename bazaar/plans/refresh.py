@@ -9,6 +9,7 @@ All tables of a run share one load time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Callable
@@ -82,6 +83,10 @@ ORDER = (
 )
 
 
+# The builds that read the order-line feed; no other build depends on them.
+ORDER_LINE_CHAIN = ("bronze_order_items", "silver_order_items", "fact_order_items")
+
+
 class RowCountMismatch(RuntimeError):
     pass
 
@@ -127,13 +132,28 @@ class Refresh:
         if facts != lines:
             raise RowCountMismatch(f"fact has {facts} rows, silver order items {lines}")
 
-    def run_all(self) -> DataFrame:
-        """Build every table in dependency order; one row per table written."""
-        self.lakehouse.ensure_layers(*LAYERS)
-        rows = []
-        for name in ORDER:
+    def _run_chain(self, names: tuple[str, ...]) -> dict[str, tuple]:
+        out = {}
+        for name in names:
             df = self.stored(name)
-            rows.append((BUILDS[name].layer, name, df.count(), len(df.columns)))
+            out[name] = (BUILDS[name].layer, name, df.count(), len(df.columns))
+        return out
+
+    def run_all(self, parallel: bool = True) -> DataFrame:
+        """Build every table in dependency order; one row per table written.
+
+        The order-line chain and the dimension chain share no inputs, so
+        with ``parallel`` they are submitted from two threads and Spark
+        schedules their jobs side by side.
+        """
+        self.lakehouse.ensure_layers(*LAYERS)
+        chains = [ORDER_LINE_CHAIN, tuple(n for n in ORDER if n not in ORDER_LINE_CHAIN)]
+        if parallel:
+            with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+                results = [f.result() for f in [pool.submit(self._run_chain, c) for c in chains]]
+        else:
+            results = [self._run_chain(c) for c in chains]
+        rows = {k: v for part in results for k, v in part.items()}
         return self.spark.createDataFrame(
-            rows, "layer string, table_name string, row_count bigint, column_count int"
+            [rows[name] for name in ORDER], "layer string, table_name string, row_count bigint, column_count int"
         )
