@@ -113,17 +113,15 @@ def full_refresh_all_layers(spark: SparkSession, base: str) -> DataFrame:
 
 INT_TEXT_SQL = r"'\s*[+-]?[0-9]+\s*'"
 
-SILVER_ORDER_LINES_SQL = f"""
-ranked_lines AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY order_id, item_seq
-    ORDER BY landed_at DESC NULLS LAST, dt NULLS LAST, order_ts NULLS LAST,
-      customer_id NULLS LAST, order_id NULLS LAST, item_seq NULLS LAST, product_id NULLS LAST,
-      quantity NULLS LAST, unit_price_currency NULLS LAST, unit_price NULLS LAST,
-      discount_pct NULLS LAST, tax_amount NULLS LAST, channel NULLS LAST, coupon_code NULLS LAST
-  ) AS rn
-  FROM raw_order_items
-),
+RAW_FIELDS_SQL = ("dt", "order_ts", "customer_id", "order_id", "item_seq", "product_id", "quantity",
+                  "unit_price_currency", "unit_price", "discount_pct", "tax_amount", "channel", "coupon_code")
+
+RAW_TIE_ORDER_SQL = ", ".join(f"{c} NULLS LAST" for c in RAW_FIELDS_SQL)
+
+
+def typed_lines_sql(source: str, where: str = "TRUE") -> str:
+    """A ``silver_lines`` CTE typing the raw order lines of CTE ``source`` that pass ``where``."""
+    return f"""
 silver_lines AS (
   SELECT
     CASE WHEN regexp_full_match(dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
@@ -146,10 +144,19 @@ silver_lines AS (
     CASE WHEN channel = 'web' THEN 'Website' WHEN channel = 'app' THEN 'Mobile' ELSE channel END AS channel,
     lower(trim(coupon_code, ' ')) AS coupon_code,
     landing_file AS _source_file
-  FROM ranked_lines WHERE rn = 1
+  FROM {source} WHERE {where}
 )"""
 
-FACT_ROWS_SQL = SILVER_ORDER_LINES_SQL + """,
+
+SILVER_ORDER_LINES_SQL = f"""
+ranked_lines AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY order_id, item_seq ORDER BY landed_at DESC NULLS LAST, {RAW_TIE_ORDER_SQL}
+  ) AS rn
+  FROM raw_order_items
+),""" + typed_lines_sql("ranked_lines", "rn = 1")
+
+PRICING_SQL = """
 priced_lines AS (
   SELECT *,
     CAST(CAST(quantity AS DECIMAL(10,0)) * unit_price AS DECIMAL(20,4)) AS gross,
@@ -190,6 +197,8 @@ fact AS (
   FROM netted_lines
 )"""
 
+FACT_ROWS_SQL = SILVER_ORDER_LINES_SQL + "," + PRICING_SQL
+
 FACT_ORDER_ITEMS_SQL = f"WITH {FACT_ROWS_SQL}\nSELECT * FROM fact"
 
 SILVER_PRODUCTS_ROWS_SQL = r"""
@@ -321,3 +330,30 @@ dim_products AS (
 )"""
 
 DIM_PRODUCTS_SQL = f"WITH {DIM_PRODUCTS_ROWS_SQL}\nSELECT * FROM dim_products"
+
+# Rows and columns of every table a full refresh writes, in build order.
+_REFRESH_COUNTS = [
+    ("bronze", "bronze_order_items", "SELECT count(*) FROM raw_order_items", 15),
+    ("bronze", "bronze_products", "SELECT count(*) FROM raw_products", 14),
+    ("bronze", "bronze_customers", "SELECT count(*) FROM raw_customers", 7),
+    ("bronze", "bronze_brands", "SELECT count(*) FROM raw_brands", 5),
+    ("bronze", "bronze_categories", "SELECT count(*) FROM raw_categories", 4),
+    ("bronze", "bronze_calendar", "SELECT count(*) FROM raw_calendar", 7),
+    ("silver", "silver_order_items", "SELECT count(*) FROM (SELECT DISTINCT order_id, item_seq FROM raw_order_items)", 15),
+    ("silver", "silver_products", "SELECT count(*) FROM raw_products", 12),
+    ("silver", "silver_customers", "SELECT count(*) FROM raw_customers WHERE customer_id IS NOT NULL", 5),
+    ("silver", "silver_brands", "SELECT count(*) FROM raw_brands", 3),
+    ("silver", "silver_categories", "SELECT count(*) FROM silver_categories", 2),
+    ("silver", "silver_calendar", "SELECT count(*) FROM silver_calendar", 5),
+    ("gold", "dim_products", "SELECT count(*) FROM raw_products", 14),
+    ("gold", "dim_customers", "SELECT count(*) FROM raw_customers WHERE customer_id IS NOT NULL", 6),
+    ("gold", "dim_date", "SELECT count(*) FROM silver_calendar", 8),
+    ("gold", "dim_categories", "SELECT count(*) FROM silver_categories", 2),
+    ("gold", "fact_order_items", "SELECT count(*) FROM (SELECT DISTINCT order_id, item_seq FROM raw_order_items)", 19),
+]
+
+FULL_REFRESH_ALL_LAYERS_SQL = f"WITH {SILVER_CATEGORIES_ROWS_SQL}, {SILVER_CALENDAR_ROWS_SQL}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{layer}' AS layer, '{name}' AS table_name, ({count}) AS row_count, "
+    f"CAST({columns} AS INTEGER) AS column_count"
+    for layer, name, count, columns in _REFRESH_COUNTS
+)

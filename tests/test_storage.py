@@ -81,3 +81,10 @@ def test_reports_over_stored_tables_equal_reports_over_feeds(spark, lake):
     a = reports.sales_by_category(stored.fact, stored.dim_products)
     b = reports.sales_by_category(live.fact, live.dim_products)
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_full_refresh_matches_duckdb(spark):
+    from tests.compare import assert_same_rows
+
+    base = data_dir("odd")
+    assert_same_rows(builds.full_refresh_all_layers(spark, base), base, builds.FULL_REFRESH_ALL_LAYERS_SQL)
