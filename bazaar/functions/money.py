@@ -59,3 +59,17 @@ def rate_for(currency: Column, rates: Mapping[str, str] | None = None) -> Column
 def convert_currency(net: Column, rate: Column) -> Column:
     """Smallest whole rupee >= net x rate."""
     return F.ceil(net.cast(AMOUNT) * rate.cast(RATE)).cast("bigint")
+
+
+def double_amounts(quantity: Column, price: Column, pct: Column, tax: Column, rate: Column):
+    """Gross, discount, net and INR in floating point, as spreadsheets and older jobs compute them.
+
+    ``ceil`` over doubles can overstate a discount by a unit (100 x 7 / 100
+    is 7.000000000000001, which rounds up to 8); use this only to
+    reproduce figures made that way.
+    """
+    gross = quantity.cast("double") * price.cast("double")
+    discount = F.ceil(gross * (pct.cast("double") / F.lit(100.0))).cast("bigint")
+    net = gross - discount + tax.cast("double")
+    inr = F.ceil(net * rate.cast("double")).cast("bigint")
+    return gross, discount, net, inr

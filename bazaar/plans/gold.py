@@ -26,21 +26,31 @@ FACT_COLUMNS = (
 )
 
 
-def fact_order_items(silver_items: DataFrame, rates: dict | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def fact_order_items(
+    silver_items: DataFrame, rates: dict | None = None, keep: Sequence[str] = (), arithmetic: str = "decimal"
+) -> DataFrame:
     """Amounts, date key, coupon flag and INR conversion for every silver order line.
 
     Money is exact: prices, percentages and taxes are re-read as decimals
     (a double holding a 4-decimal value converts back exactly), products
     are rounded up in decimal and published as doubles. Columns named in
-    ``keep`` are carried through after the fact's own.
+    ``keep`` are carried through after the fact's own. ``arithmetic="double"``
+    computes in floating point instead, to reproduce figures made that way.
     """
-    price = F.col("unit_price").cast(numbers.PRICE)
-    pct = F.col("discount_pct").cast(numbers.PERCENT)
-    tax = F.col("tax_amount").cast(numbers.AMOUNT)
-    gross = money.gross_amount(F.col("quantity"), price)
-    discount = money.discount_amount(gross, pct)
-    net = money.net_amount(gross, discount, tax)
-    inr = money.convert_currency(net, money.rate_for(F.col("unit_price_currency"), rates))
+    rate = money.rate_for(F.col("unit_price_currency"), rates)
+    if arithmetic == "double":
+        gross, discount, net, inr = money.double_amounts(
+            F.col("quantity"), F.col("unit_price"), F.col("discount_pct"), F.col("tax_amount"), rate)
+    elif arithmetic == "decimal":
+        price = F.col("unit_price").cast(numbers.PRICE)
+        pct = F.col("discount_pct").cast(numbers.PERCENT)
+        tax = F.col("tax_amount").cast(numbers.AMOUNT)
+        gross = money.gross_amount(F.col("quantity"), price)
+        discount = money.discount_amount(gross, pct)
+        net = money.net_amount(gross, discount, tax)
+        inr = money.convert_currency(net, rate)
+    else:
+        raise ValueError(f"arithmetic must be 'decimal' or 'double', not {arithmetic!r}")
     return silver_items.select(
         dates.date_key(F.col("dt")).alias("date_id"),
         F.col("dt").alias("transaction_date"),

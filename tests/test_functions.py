@@ -107,11 +107,11 @@ MONEY_CASES = [
 ]
 
 
-def test_money_is_exact(session):
-    rows = [(q, p, d, t, c) for q, p, d, t, c, *_ in MONEY_CASES]
+def _typed_money(session, cases):
+    rows = [(q, p, d, t, c) for q, p, d, t, c, *_ in cases]
     raw = session.createDataFrame(rows, "quantity string, unit_price string, discount_pct string, "
                                         "tax_amount string, unit_price_currency string")
-    typed = raw.select(
+    return raw.select(
         numbers.number_words(F.col("quantity")).alias("quantity"),
         numbers.strip_currency(F.col("unit_price")).alias("unit_price"),
         numbers.strip_percent(F.col("discount_pct")).alias("discount_pct"),
@@ -121,7 +121,17 @@ def test_money_is_exact(session):
         F.lit("o").alias("order_id"), F.lit(1).alias("item_seq"), F.lit("p").alias("product_id"),
         F.lit("c").alias("customer_id"), F.lit("web").alias("channel"), F.lit(None).cast("string").alias("coupon_code"),
     )
-    got = gold.fact_order_items(typed).select(
+
+
+def test_double_arithmetic_reproduces_rounded_up_discounts(session):
+    case = [("Two", "$50", "7%", "4.50", "usd", 100.0, 8, 96.5, 8520)]
+    got = gold.fact_order_items(_typed_money(session, case), arithmetic="double").select(
+        "gross_amount", "discount_amount", "net_amount", "net_amount_inr").collect()
+    assert [tuple(r) for r in got] == [tuple(case[0][5:])]
+
+
+def test_money_is_exact(session):
+    got = gold.fact_order_items(_typed_money(session, MONEY_CASES)).select(
         "gross_amount", "discount_amount", "net_amount", "net_amount_inr").collect()
     assert [tuple(r) for r in got] == [tuple(case[5:]) for case in MONEY_CASES]
 
