@@ -84,6 +84,16 @@ class Lakehouse:
             df = align_to_schema(df, self.table(layer, table).schema)
         return self.replace(df, layer, table)
 
+    def register(self, layer: str, table: str, path: str, fmt: str = "parquet") -> DataFrame:
+        """Name files written elsewhere (say, by a streaming file sink) as a table of a layer.
+
+        A folder written by Spark's file sink is read through its metadata
+        log, so the table shows only committed micro-batches.
+        """
+        self.ensure_layers(layer)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} USING {fmt} LOCATION '{path}'")
+        return self.table(layer, table)
+
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         self.ensure_layers(layer)
         df.write.mode("append").format("parquet").saveAsTable(self.name(layer, table))

@@ -88,3 +88,19 @@ def test_full_refresh_matches_duckdb(spark):
 
     base = data_dir("odd")
     assert_same_rows(builds.full_refresh_all_layers(spark, base), base, builds.FULL_REFRESH_ALL_LAYERS_SQL)
+
+
+def test_monthly_reads_prune_other_partitions(spark, lake):
+    from bazaar.plans import loads
+    from bazaar.plans.star import Star
+
+    stored = loads.write_fact_by_month(lake, Star(spark, data_dir("sf0.01")).fact)
+    months = [r.month for r in loads.partition_report(stored).collect()]
+    assert None in months and len(months) > 12
+    one = lake.table("gold", "fact_order_items_by_month").where(F.col("transaction_month") == "2025-03")
+    files = one.inputFiles()
+    assert files and all("transaction_month=2025-03" in f for f in files)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(transaction_month" in plan
+    total = stored.count()
+    assert sum(r.row_count for r in loads.partition_report(stored).collect()) == total
