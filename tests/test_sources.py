@@ -41,3 +41,18 @@ def test_sql_dimension_equals_dataframe_dimension(spark):
         "silver_categories": star.silver_categories,
     }, DIM_PRODUCTS_QUERY)
     _same(via_sql, star.dim_products)
+
+
+def test_table_from_query_stores_a_cte_result(spark):
+    import uuid
+
+    from bazaar.session import run_folder
+    from bazaar.sources.sql import table_from_query
+    from bazaar.sources.storage import Lakehouse
+
+    lake = Lakehouse(spark, run_folder(spark, "sql"), namespace=f"q{uuid.uuid4().hex[:8]}_")
+    spark.createDataFrame([("a", 1), ("a", 2), ("b", 5)], "k string, v int").createOrReplaceTempView("made_up")
+    out = table_from_query(lake, "WITH t AS (SELECT k, sum(v) AS s FROM made_up GROUP BY k) SELECT * FROM t",
+                           "gold", "sums")
+    assert sorted(map(tuple, out.collect())) == [("a", 3), ("b", 5)]
+    assert lake.exists("gold", "sums")
