@@ -48,18 +48,21 @@ def quarter_label(quarter: Column, year: Column) -> Column:
 
 
 def week_label(week: Column, year: Column) -> Column:
-    """``Week31-2025`` from a possibly negated ISO week; not zero-padded, NULL when a part is."""
-    return F.concat(
-        F.lit("Week"), F.abs(week).cast("string"), F.lit("-"), year.cast("string")
-    )
+    """``Week31-2025`` from a possibly negated ISO week; not zero-padded, NULL when a part is.
+
+    The smallest int, whose absolute value overflows, counts as missing.
+    """
+    safe_week = F.abs(F.when(week != F.lit(-2147483648), week))
+    return F.concat(F.lit("Week"), safe_week.cast("string"), F.lit("-"), year.cast("string"))
 
 
 def replace_whole(c: Column, mapping: Mapping[str, str]) -> Column:
     """Whole-value, case-sensitive replacement; values not in ``mapping`` and NULL pass through."""
-    out = c
-    for i, (old, new) in enumerate(mapping.items()):
-        out = (F.when(c == F.lit(old), F.lit(new)) if i == 0 else out.when(c == F.lit(old), F.lit(new)))
-    return out.otherwise(c) if mapping else c
+    cases = None
+    for old, new in mapping.items():
+        hit = c == F.lit(old)
+        cases = F.when(hit, F.lit(new)) if cases is None else cases.when(hit, F.lit(new))
+    return c if cases is None else cases.otherwise(c)
 
 
 # Whole-value repairs of the brand feed's long category aliases.

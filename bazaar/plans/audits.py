@@ -229,7 +229,7 @@ QUARANTINE_COLUMNS = ("order_id", "item_seq", "dt", "order_ts", "product_id", "q
                       "coupon_code", "landing_file")
 
 
-def failed_fields(raw_items: DataFrame) -> Column:
+def failed_fields() -> Column:
     """Names of the checks a raw line fails, in check order, each once.
 
     A parsed field fails when its text is present but does not parse; a
@@ -252,7 +252,7 @@ def failed_fields(raw_items: DataFrame) -> Column:
 
 def split_order_lines(raw_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines that pass every check, unchanged; lines that fail, with their reasons)."""
-    flagged = raw_items.withColumn("failed_fields", failed_fields(raw_items))
+    flagged = raw_items.withColumn("failed_fields", failed_fields())
     bad = flagged.where(F.size("failed_fields") > 0).select(*QUARANTINE_COLUMNS, "failed_fields")
     good = flagged.where(F.size("failed_fields") == 0).drop("failed_fields")
     return good, bad
