@@ -3,7 +3,8 @@
 Amounts are ``decimal(20,4)``, percentages ``decimal(9,4)`` and rates
 ``decimal(10,4)``; every product below fits in 38 digits without losing
 scale, so rounding up with ``ceil`` is exact (7% of 100 is 7, not 8).
-A NULL operand gives NULL.
+A NULL operand gives NULL, and so does an amount too large for its type
+(``try_cast``), under ANSI mode or not.
 """
 
 from __future__ import annotations
@@ -29,18 +30,18 @@ INR_RATES = {
 
 def gross_amount(quantity: Column, unit_price: Column) -> Column:
     """quantity x unit price."""
-    return (quantity.cast("decimal(10,0)") * unit_price).cast(AMOUNT)
+    return (quantity.cast("decimal(10,0)") * unit_price).try_cast(AMOUNT)
 
 
 def discount_amount(gross: Column, pct: Column) -> Column:
     """Smallest whole unit >= gross x pct / 100 (-1.5 gives -1)."""
-    share = gross.cast(AMOUNT) * pct.cast(PERCENT) * F.lit(0.01).cast("decimal(2,2)")
-    return F.ceil(share).cast("bigint")
+    share = gross.try_cast(AMOUNT) * pct.try_cast(PERCENT) * F.lit(0.01).cast("decimal(2,2)")
+    return F.ceil(share).try_cast("bigint")
 
 
 def net_amount(gross: Column, discount: Column, tax: Column) -> Column:
     """gross - discount + tax."""
-    return (gross.cast(AMOUNT) - discount.cast("decimal(20,0)") + tax.cast(AMOUNT)).cast(AMOUNT)
+    return (gross.try_cast(AMOUNT) - discount.try_cast("decimal(20,0)") + tax.try_cast(AMOUNT)).try_cast(AMOUNT)
 
 
 def rate_for(currency: Column, rates: Mapping[str, str] | None = None) -> Column:
@@ -58,7 +59,7 @@ def rate_for(currency: Column, rates: Mapping[str, str] | None = None) -> Column
 
 def convert_currency(net: Column, rate: Column) -> Column:
     """Smallest whole rupee >= net x rate."""
-    return F.ceil(net.cast(AMOUNT) * rate.cast(RATE)).cast("bigint")
+    return F.ceil(net.try_cast(AMOUNT) * rate.try_cast(RATE)).try_cast("bigint")
 
 
 def double_amounts(quantity: Column, price: Column, pct: Column, tax: Column, rate: Column):

@@ -42,9 +42,9 @@ def fact_order_items(
         gross, discount, net, inr = money.double_amounts(
             F.col("quantity"), F.col("unit_price"), F.col("discount_pct"), F.col("tax_amount"), rate)
     elif arithmetic == "decimal":
-        price = F.col("unit_price").cast(numbers.PRICE)
-        pct = F.col("discount_pct").cast(numbers.PERCENT)
-        tax = F.col("tax_amount").cast(numbers.AMOUNT)
+        price = F.col("unit_price").try_cast(numbers.PRICE)
+        pct = F.col("discount_pct").try_cast(numbers.PERCENT)
+        tax = F.col("tax_amount").try_cast(numbers.AMOUNT)
         gross = money.gross_amount(F.col("quantity"), price)
         discount = money.discount_amount(gross, pct)
         net = money.net_amount(gross, discount, tax)

@@ -150,3 +150,11 @@ def test_order_line_key_keeps_padding_apart(session):
         raw = raw.withColumn(name, F.lit(None).cast("string"))
     out = silver.latest_order_lines(raw).orderBy("item_seq").collect()
     assert [(r.item_seq, r.landed_at.day) for r in out] == [("01", 1), ("1", 2)]
+
+
+def test_oversized_amounts_become_null_not_errors(session):
+    # Made-up extreme values that overflow the amount types.
+    case = [("2000000000", "99999999999999.99", "10%", "1", "INR", None, None, None, None)]
+    got = gold.fact_order_items(_typed_money(session, case)).select(
+        "gross_amount", "discount_amount", "net_amount", "net_amount_inr").collect()
+    assert [tuple(r) for r in got] == [(None, None, None, None)]
