@@ -38,3 +38,10 @@ def test_category_report_aggregates_before_the_join(spark):
     physical = plan(reports.sales_by_category(star.fact, star.dim_products))
     join_at = min(physical.find("Join"), physical.find("BroadcastHashJoin") if "BroadcastHashJoin" in physical else 10**9)
     assert "HashAggregate" in physical[join_at:], "the fact side is aggregated below the join"
+
+
+def test_hot_line_keys_are_cut_before_the_shuffle(spark):
+    text = plan(Star(spark, data_dir("sf0.01")).fact)
+    exchange_at = text.find("Exchange hashpartitioning(order_id")
+    below = text[exchange_at:]
+    assert exchange_at > 0 and "WindowGroupLimit" in below, "partial top-1 runs before the exchange"
