@@ -170,18 +170,30 @@ def unmatched_regions(silver_customers: DataFrame) -> DataFrame:
     )
 
 
-def _orphans(fact: DataFrame, dim: DataFrame, key: str, kind: str) -> DataFrame:
-    per_key = fact.groupBy(key).agg(
+def fact_orphan_keys(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Fact lines whose product or customer id is missing from its dimension (NULL counts as missing).
+
+    The fact is aggregated once per (product, customer) pair and both keys
+    are checked on that aggregate, so the order lines are deduplicated
+    and shuffled once for both kinds of orphan.
+    """
+    pairs = fact.groupBy("product_id", "customer_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("net_amount_inr").cast("bigint").alias("net_amount_inr")
     )
-    known = dim.where(F.col(key).isNotNull()).select(key).distinct()
-    missing = per_key.join(known, key, "left_anti")
-    return missing.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "line_count", "net_amount_inr")
-
-
-def fact_orphan_keys(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    return _orphans(fact, dim_products, "product_id", "product").unionByName(
-        _orphans(fact, dim_customers, "customer_id", "customer")
+    products = dim_products.where(F.col("product_id").isNotNull()).select("product_id").distinct() \
+        .withColumn("__product_known", F.lit(True))
+    customers = dim_customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct() \
+        .withColumn("__customer_known", F.lit(True))
+    checked = pairs.join(products, "product_id", "left").join(customers, "customer_id", "left")
+    orphans = F.array_compact(F.array(
+        F.when(F.col("__product_known").isNull(), F.struct(F.lit("product").alias("kind"), F.col("product_id").alias("id"))),
+        F.when(F.col("__customer_known").isNull(), F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("id"))),
+    ))
+    return (
+        checked.select(F.explode(orphans).alias("o"), "line_count", "net_amount_inr")
+        .groupBy(F.col("o.kind").alias("kind"), F.col("o.id").alias("id"))
+        .agg(F.sum("line_count").cast("bigint").alias("line_count"),
+             F.sum("net_amount_inr").cast("bigint").alias("net_amount_inr"))
     )
 
 
