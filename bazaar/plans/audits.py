@@ -87,10 +87,9 @@ def row_reconciliation(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> Data
     for name, (raw, built) in pairs.items():
         before = raw.select(F.count(F.lit(1))).scalar()
         after = built.select(F.count(F.lit(1))).scalar()
-        frames.append(raw.sparkSession.range(1).select(
-            F.lit(name).alias("table_name"), before.alias("rows_before"), after.alias("rows_after"),
-            (before - after).alias("rows_removed"),
-        ))
+        counts = raw.sparkSession.range(1).select(
+            F.lit(name).alias("table_name"), before.alias("rows_before"), after.alias("rows_after"))
+        frames.append(counts.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after")))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

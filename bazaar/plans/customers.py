@@ -138,11 +138,23 @@ def customer_first_purchase_cohorts(fact: DataFrame) -> DataFrame:
     return cohorts.withColumn("cohort_size", size)
 
 
-def _span(df: DataFrame, column: str, step: str) -> DataFrame:
-    """Every day or month from the smallest to the largest value of ``column``."""
-    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
-    return bounds.select(
-        F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL 1 {step}"))).alias(column)
+def _fill_gaps(rows: DataFrame, column: str, step: str, values: list[str]) -> DataFrame:
+    """Every day or month from the first to the last ``column`` value, missing ones with 0 values.
+
+    Each row emits itself and the empty periods up to the next row, so
+    the rows are read once; the ordered window runs over one row per
+    period of the span, which is bounded by time, not by data volume.
+    """
+    unit = F.expr(f"INTERVAL 1 {step}")
+    with_next = rows.withColumn("__next", F.lead(column).over(Window.orderBy(column)))
+    nxt = F.col("__next")
+    last_in_gap = F.coalesce(F.add_months(nxt, -1) if step == "MONTH" else F.date_sub(nxt, 1), F.col(column))
+    spans = with_next.select("*", F.explode(F.sequence(F.col(column), last_in_gap, unit)).alias("__period"))
+    own = F.col("__period") == F.col(column)
+    return spans.select(
+        F.col("__period").cast("date").alias(column),
+        *[F.when(own, F.coalesce(F.col(v), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias(v)
+          for v in values],
     )
 
 
@@ -153,22 +165,16 @@ def rolling_7day_sales(daily: DataFrame) -> DataFrame:
     one row per day of the span, so the ordered window is small at any
     data volume.
     """
-    days = daily.where(F.col("transaction_date").isNotNull())
-    filled = _span(days, "transaction_date", "DAY").join(days, "transaction_date", "left").select(
-        "transaction_date",
-        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
-        F.coalesce(NET, F.lit(0)).cast("bigint").alias(NET),
-    )
+    days = daily.where(F.col("transaction_date").isNotNull()).select("transaction_date", "line_count", NET)
+    filled = _fill_gaps(days, "transaction_date", "DAY", ["line_count", NET])
     window = Window.orderBy(F.unix_date("transaction_date")).rangeBetween(-6, 0)
     return filled.withColumn("rolling_7d_inr", F.sum(NET).over(window).cast("bigint"))
 
 
 def month_over_month_growth(monthly: DataFrame) -> DataFrame:
     """Monthly totals over every calendar month with the change against the month before."""
-    months = monthly.where(F.col("month_start").isNotNull())
-    filled = _span(months, "month_start", "MONTH").join(months, "month_start", "left").select(
-        "month_start", F.coalesce(NET, F.lit(0)).cast("bigint").alias(NET)
-    )
+    months = monthly.where(F.col("month_start").isNotNull()).select("month_start", NET)
+    filled = _fill_gaps(months, "month_start", "MONTH", [NET])
     prev = F.lag(NET).over(Window.orderBy("month_start"))
     growth = F.when(F.col("prev_net_amount_inr") != 0,
                     (F.col(NET) - F.col("prev_net_amount_inr")) / F.col("prev_net_amount_inr") * 100)
@@ -195,11 +201,13 @@ def heavy_hitter_products(fact: DataFrame, threshold: float = 0.01) -> DataFrame
     """Products holding at least ``threshold`` of all lines with a product.
 
     Counts are per-product hash aggregates combined map-side, so the
-    estimate is exact; the total is a scalar subquery evaluated once.
+    estimate is exact. The counts, one row per product, are checkpointed
+    so the total and the filter read them instead of the order lines twice.
     """
+    shared_folder(fact.sparkSession)
     lines = fact.where(F.col("product_id").isNotNull())
-    total = lines.select(F.count(F.lit(1))).scalar()
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("__count"))
+    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("__count")).checkpoint()
+    total = counts.select(F.sum("__count")).scalar()
     return counts.where(F.col("__count") >= F.lit(threshold) * total).select(
         "product_id",
         F.col("__count").cast("double").alias("est_lines"),

@@ -65,8 +65,12 @@ def category_demand_forecast(
     Each forecast day gets its category's mean units on the same weekday
     over the ``weeks`` weeks up to ``as_of`` (default: the last day with
     sales). Days without sales count as zero because weekday sums are
-    divided by the number of weeks rather than by the days seen.
+    divided by the number of weeks rather than by the days seen. The
+    daily units, one row per category and day, are checkpointed first so
+    every step reads them rather than the order lines again.
     """
+    shared_folder(daily.sparkSession)
+    daily = daily.checkpoint()
     if as_of is None:
         last = daily.select(F.max("transaction_date")).scalar()
     else:
