@@ -7,6 +7,7 @@ feeds registered as views under their names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.jobs import workspace
 from bazaar.jobs.builds import (
@@ -26,6 +27,7 @@ from bazaar.plans import audits
 from bazaar.plans.star import Star
 from bazaar.session import configure
 from bazaar.sources.feeds import FEEDS, ORDER_ITEM_FIELDS, PRODUCTS, read_feed, read_feed_as_landed
+from bazaar.sources.storage import path_exists
 
 
 def _star(spark: SparkSession, base: str) -> Star:
@@ -129,13 +131,22 @@ def fact_dates_missing_from_calendar(spark: SparkSession, base: str) -> DataFram
 def order_items_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Raw order lines that fail validation, with reasons, written to a quarantine table.
 
-    Lines that pass every check are written unchanged to a validated
-    table for the silver build; the quarantine table is returned.
+    One pass writes every line partitioned by its check outcome; the two
+    partitions are then named as the ``order_items_quarantine`` table and
+    the ``order_items_validated`` table that the silver build can read.
     """
     lake = workspace(spark, "quarantine")
-    good, bad = audits.split_order_lines(_feed(spark, base, "raw_order_items"))
-    lake.replace(good, "bronze", "order_items_validated")
-    return lake.replace(bad, "bronze", "order_items_quarantine")
+    raw = _feed(spark, base, "raw_order_items")
+    checked = audits.checked_order_lines(raw)
+    lake.replace(checked, "bronze", "order_items_checked", partition_by=[audits.CHECK])
+    folder = lake.location("bronze", "order_items_checked")
+    for outcome, table in (("valid", "order_items_validated"), ("quarantine", "order_items_quarantine")):
+        path = f"{folder}/{audits.CHECK}={outcome}"
+        if path_exists(spark, path):
+            lake.register("bronze", table, path)
+        else:
+            lake.replace(checked.where(F.lit(False)).drop(audits.CHECK), "bronze", table)
+    return lake.table("bronze", "order_items_quarantine").select(*audits.QUARANTINE_COLUMNS, "failed_fields")
 
 
 def order_line_conflicts(spark: SparkSession, base: str) -> DataFrame:

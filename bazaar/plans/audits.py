@@ -269,6 +269,23 @@ def split_order_lines(raw_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+CHECK = "_check"
+
+
+def checked_order_lines(raw_items: DataFrame) -> DataFrame:
+    """Every raw line with its failed checks and ``_check`` = 'quarantine' or 'valid'.
+
+    Written partitioned by ``_check``, one scan of the raw lines yields
+    both the quarantine and the lines that go on to silver.
+    """
+    fails = failed_fields()
+    return raw_items.select(
+        *raw_items.columns,
+        fails.alias("failed_fields"),
+        F.when(F.size(fails) > 0, F.lit("quarantine")).otherwise(F.lit("valid")).alias(CHECK),
+    )
+
+
 def order_line_conflicts(raw_items: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Raw (order_id, item_seq) pairs on several lines, with versions, files and landing span.
 

@@ -18,3 +18,20 @@ def test_audit_matches_duckdb(spark, scale, name):
     base = data_dir(scale)
     sql = getattr(audits, name.upper() + "_SQL")
     assert_same_rows(getattr(audits, name)(spark, base), base, sql)
+
+
+def test_quarantine_of_clean_lines_is_an_empty_table(spark):
+    """Made-up lines that all pass their checks."""
+    import datetime
+
+    from bazaar.jobs import audits as jobs
+    from bazaar.sources.feeds import ORDER_ITEMS_LANDED
+    import tempfile
+
+    row = ("2025-01-02", "2025-01-02 10:00:00", "C1", "O1", "1", "P1", "2", "INR", "10.00", "5%", "1.00",
+           "web", None, "f1", datetime.datetime(2025, 1, 2, 11))
+    folder = tempfile.mkdtemp(prefix="clean-", dir="/tmp")
+    spark.createDataFrame([row], ORDER_ITEMS_LANDED).write.parquet(f"{folder}/raw_order_items.parquet")
+    out = jobs.order_items_quarantine(spark, folder)
+    assert out.count() == 0
+    assert out.columns[-1] == "failed_fields"
