@@ -15,6 +15,13 @@ from bazaar.session import configure, run_folder
 from bazaar.sources.storage import Lakehouse
 
 
+def star_schema(spark: SparkSession, base: str):
+    """The star schema over the raw feeds in ``base``, with the session configured for the builds."""
+    from bazaar.plans.star import Star
+
+    return Star(configure(spark), base)
+
+
 def workspace(spark: SparkSession, purpose: str) -> Lakehouse:
     """A new, empty lakehouse for one run of a job."""
     configure(spark)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.jobs import workspace
+from bazaar.jobs import star_schema, workspace
 from bazaar.jobs.builds import (
     SILVER_PRODUCTS_ROWS_SQL,
     DIM_CUSTOMERS_ROWS_SQL,
@@ -24,16 +24,11 @@ from bazaar.jobs.builds import (
     SILVER_CUSTOMERS_ROWS_SQL,
 )
 from bazaar.plans import audits
-from bazaar.plans.star import Star
 from bazaar.session import configure
 from bazaar.sources.feeds import FEEDS, ORDER_ITEM_FIELDS, PRODUCTS, read_feed, read_feed_as_landed
 from bazaar.sources.storage import path_exists
 
 
-def _star(spark: SparkSession, base: str) -> Star:
-    return Star(configure(spark), base)
-
-
 def _feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_feed(configure(spark), base, name)
 
@@ -62,7 +57,7 @@ def duplicate_customer_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def repaired_category_codes(spark: SparkSession, base: str) -> DataFrame:
     """Brand category codes after repair and whether each is a known category."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return audits.repaired_category_codes(star.silver_brands, star.silver_categories)
 
 
@@ -73,7 +68,7 @@ def rating_count_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def row_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Rows of each silver build against its raw feed."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return audits.row_reconciliation({
         "silver_order_items": (star.raw("raw_order_items"), star.silver_order_items),
         "silver_products": (star.raw("raw_products"), star.silver_products),
@@ -86,7 +81,7 @@ def row_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 def fact_preview(spark: SparkSession, base: str) -> DataFrame:
     """The first ten fact lines in a stable order."""
-    return audits.fact_preview(_star(spark, base).fact, 10)
+    return audits.fact_preview(star_schema(spark, base).fact, 10)
 
 
 def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -103,18 +98,18 @@ def parse_failure_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def unmatched_regions(spark: SparkSession, base: str) -> DataFrame:
     """Customer (country, state) pairs the region map does not cover."""
-    return audits.unmatched_regions(_star(spark, base).silver_customers)
+    return audits.unmatched_regions(star_schema(spark, base).silver_customers)
 
 
 def fact_orphan_keys(spark: SparkSession, base: str) -> DataFrame:
     """Fact lines whose product or customer is missing from its dimension."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return audits.fact_orphan_keys(star.fact, star.dim_products, star.dim_customers)
 
 
 def currency_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Fact lines that do and do not convert to INR, per matched currency."""
-    return audits.currency_coverage(_star(spark, base).fact)
+    return audits.currency_coverage(star_schema(spark, base).fact)
 
 
 def table_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -124,7 +119,7 @@ def table_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def fact_dates_missing_from_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Fact date keys that the date dimension lacks."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return audits.fact_dates_missing_from_calendar(star.fact, star.dim_date)
 
 
@@ -161,7 +156,7 @@ def late_arriving_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def product_category_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Products whose category code differs from their brand's."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return audits.product_category_mismatch(star.silver_products, star.silver_brands)
 
 

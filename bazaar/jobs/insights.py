@@ -4,41 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaar.jobs import star_schema
 from bazaar.jobs.builds import FACT_ROWS_SQL, SILVER_CUSTOMERS_ROWS_SQL
 from bazaar.plans import basket, customers, models
-from bazaar.plans.star import Star
-from bazaar.session import configure
-
-
-def _star(spark: SparkSession, base: str) -> Star:
-    return Star(configure(spark), base)
 
 
 def frequently_bought_together(spark: SparkSession, base: str) -> DataFrame:
     """Product pairs bought together in at least three orders, with support and confidence."""
-    return basket.frequently_bought_together(_star(spark, base).fact, 3)
+    return basket.frequently_bought_together(star_schema(spark, base).fact, 3)
 
 
 def customer_identity_components(spark: SparkSession, base: str) -> DataFrame:
     """Customer ids linked by shared phone numbers, with their component."""
-    return basket.customer_identity_components(_star(spark, base).silver_customers)
+    return basket.customer_identity_components(star_schema(spark, base).silver_customers)
 
 
 def customer_segments(spark: SparkSession, base: str) -> DataFrame:
     """Behavioural segments from recency, frequency and spend."""
-    summary = customers.customer_purchase_summary(_star(spark, base).fact)
+    summary = customers.customer_purchase_summary(star_schema(spark, base).fact)
     return models.customer_segments(customers.customer_rfm_scores(summary))
 
 
 def category_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Daily units per category for the 28 days after the last sale."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return models.category_demand_forecast(models.daily_category_units(star.fact, star.dim_products))
 
 
 def product_recommendations(spark: SparkSession, base: str) -> DataFrame:
     """Ten recommended products per customer from purchase history."""
-    return models.product_recommendations(_star(spark, base).fact, 10)
+    return models.product_recommendations(star_schema(spark, base).fact, 10)
 
 
 # --- DuckDB statements of the same results -------------------------------------------

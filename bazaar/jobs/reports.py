@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaar.jobs import star_schema
 from bazaar.jobs.builds import (
     DIM_CUSTOMERS_ROWS_SQL,
     DIM_DATE_ROWS_SQL,
@@ -18,159 +19,153 @@ from bazaar.jobs.builds import (
     SILVER_PRODUCTS_ROWS_SQL,
 )
 from bazaar.plans import customers, reports
-from bazaar.plans.star import Star
-from bazaar.session import configure
-
-
-def _star(spark: SparkSession, base: str) -> Star:
-    return Star(configure(spark), base)
 
 
 def sales_trend_daily(spark: SparkSession, base: str) -> DataFrame:
     """Lines, units and INR net sales per transaction date."""
-    return reports.sales_trend(_star(spark, base).fact, "day")
+    return reports.sales_trend(star_schema(spark, base).fact, "day")
 
 
 def sales_trend_weekly(spark: SparkSession, base: str) -> DataFrame:
     """Lines, units and INR net sales per week starting Monday."""
-    return reports.sales_trend(_star(spark, base).fact, "week")
+    return reports.sales_trend(star_schema(spark, base).fact, "week")
 
 
 def sales_trend_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Lines, units and INR net sales per calendar month."""
-    return reports.sales_trend(_star(spark, base).fact, "month")
+    return reports.sales_trend(star_schema(spark, base).fact, "month")
 
 
 def sales_trend_quarterly(spark: SparkSession, base: str) -> DataFrame:
     """Lines, units and INR net sales per calendar quarter."""
-    return reports.sales_trend(_star(spark, base).fact, "quarter")
+    return reports.sales_trend(star_schema(spark, base).fact, "quarter")
 
 
 def sales_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Lines, units and INR net sales per category name."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return reports.sales_by_category(star.fact, star.dim_products)
 
 
 def sales_by_category_month(spark: SparkSession, base: str) -> DataFrame:
     """Monthly lines, units and INR net sales per category name."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return reports.sales_by_category_month(star.fact, star.dim_products)
 
 
 def sales_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Lines, distinct buyers and INR net sales per customer region."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return reports.sales_by_region(star.fact, star.dim_customers)
 
 
 def sales_by_channel(spark: SparkSession, base: str) -> DataFrame:
     """Lines, orders and INR net sales per sales channel."""
-    return reports.sales_by_channel(_star(spark, base).fact)
+    return reports.sales_by_channel(star_schema(spark, base).fact)
 
 
 def sales_by_brand(spark: SparkSession, base: str) -> DataFrame:
     """Lines, units and INR net sales per brand code."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return reports.sales_by_brand(star.fact, star.silver_products)
 
 
 def top_products_by_revenue(spark: SparkSession, base: str) -> DataFrame:
     """The 20 products with the highest INR net sales."""
-    return reports.top_products_by_revenue(_star(spark, base).fact, 20)
+    return reports.top_products_by_revenue(star_schema(spark, base).fact, 20)
 
 
 def top_products_per_category(spark: SparkSession, base: str) -> DataFrame:
     """The five best-selling products in each category."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return reports.top_products_per_category(star.fact, star.dim_products, 5)
 
 
 def sales_rollup_category_channel(spark: SparkSession, base: str) -> DataFrame:
     """Subtotals by category and channel, by category, and the grand total."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return reports.sales_rollup_category_channel(star.fact, star.dim_products)
 
 
 def channel_month_pivot(spark: SparkSession, base: str) -> DataFrame:
     """Monthly INR net sales with one column per channel."""
-    return reports.channel_month_pivot(_star(spark, base).fact)
+    return reports.channel_month_pivot(star_schema(spark, base).fact)
 
 
 def coupon_usage_summary(spark: SparkSession, base: str) -> DataFrame:
     """Lines, orders, discount and INR net sales per coupon code."""
-    return reports.coupon_usage_summary(_star(spark, base).fact)
+    return reports.coupon_usage_summary(star_schema(spark, base).fact)
 
 
 def weekend_vs_weekday_sales(spark: SparkSession, base: str) -> DataFrame:
     """Weekend against weekday sales by the date dimension's flag."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return reports.weekend_vs_weekday_sales(star.fact, star.dim_date)
 
 
 def order_totals(spark: SparkSession, base: str) -> DataFrame:
     """One row per order with its lines, units, gross and INR totals."""
-    return customers.order_totals(_star(spark, base).fact)
+    return customers.order_totals(star_schema(spark, base).fact)
 
 
 def average_order_value_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Average INR order value per month."""
-    return customers.average_order_value_monthly(customers.order_totals(_star(spark, base).fact))
+    return customers.average_order_value_monthly(customers.order_totals(star_schema(spark, base).fact))
 
 
 def approx_order_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile order value per month."""
-    return customers.approx_order_value_quantiles(customers.order_totals(_star(spark, base).fact))
+    return customers.approx_order_value_quantiles(customers.order_totals(star_schema(spark, base).fact))
 
 
 def customer_purchase_summary(spark: SparkSession, base: str) -> DataFrame:
     """Orders, lines, units, spend and first and last order date per customer."""
-    return customers.customer_purchase_summary(_star(spark, base).fact)
+    return customers.customer_purchase_summary(star_schema(spark, base).fact)
 
 
 def customer_rfm_scores(spark: SparkSession, base: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores per customer."""
-    return customers.customer_rfm_scores(customers.customer_purchase_summary(_star(spark, base).fact))
+    return customers.customer_rfm_scores(customers.customer_purchase_summary(star_schema(spark, base).fact))
 
 
 def repeat_customer_rate_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Per month, buying customers who had bought in an earlier month."""
-    return customers.repeat_customer_rate_monthly(_star(spark, base).fact)
+    return customers.repeat_customer_rate_monthly(star_schema(spark, base).fact)
 
 
 def customer_first_purchase_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Cohorts by first purchase month and their activity in later months."""
-    return customers.customer_first_purchase_cohorts(_star(spark, base).fact)
+    return customers.customer_first_purchase_cohorts(star_schema(spark, base).fact)
 
 
 def rolling_7day_sales(spark: SparkSession, base: str) -> DataFrame:
     """Daily INR net sales with a trailing seven-day total."""
-    return customers.rolling_7day_sales(reports.sales_trend(_star(spark, base).fact, "day"))
+    return customers.rolling_7day_sales(reports.sales_trend(star_schema(spark, base).fact, "day"))
 
 
 def month_over_month_growth(spark: SparkSession, base: str) -> DataFrame:
     """Monthly INR net sales with the change against the previous month."""
-    return customers.month_over_month_growth(reports.sales_trend(_star(spark, base).fact, "month"))
+    return customers.month_over_month_growth(reports.sales_trend(star_schema(spark, base).fact, "month"))
 
 
 def approx_distinct_customers_daily(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct buyers per day."""
-    return customers.approx_distinct_customers_daily(_star(spark, base).fact)
+    return customers.approx_distinct_customers_daily(star_schema(spark, base).fact)
 
 
 def heavy_hitter_products(spark: SparkSession, base: str) -> DataFrame:
     """Products holding at least 1% of all order lines."""
-    return customers.heavy_hitter_products(_star(spark, base).fact, 0.01)
+    return customers.heavy_hitter_products(star_schema(spark, base).fact, 0.01)
 
 
 def returns_summary(spark: SparkSession, base: str) -> DataFrame:
     """Monthly returned lines, units and refunded INR, and the share of lines returned."""
-    return reports.returns_summary(_star(spark, base).fact)
+    return reports.returns_summary(star_schema(spark, base).fact)
 
 
 def product_performance(spark: SparkSession, base: str) -> DataFrame:
     """Sales, buyers, returns and category rank per product."""
-    star = _star(spark, base)
+    star = star_schema(spark, base)
     return reports.product_performance(star.fact, star.dim_products)
 
 
