@@ -68,9 +68,11 @@ BUILDS: dict[str, Build] = {
     "dim_categories": Build(
         "gold", "dim_categories", ("silver_categories",),
         lambda r: gold.dim_categories(r.stored("silver_categories"))),
+    # Sorting each task's rows by date gives tight per-file date ranges, so readers
+    # filtering on a date range skip most row groups by their min/max statistics.
     "fact_order_items": Build(
         "gold", "fact_order_items", ("silver_order_items",),
-        lambda r: gold.fact_order_items(r.stored("silver_order_items"))),
+        lambda r: gold.fact_order_items(r.stored("silver_order_items")).sortWithinPartitions("transaction_date")),
 }
 
 # Builds in an order where each comes after the ones it reads.

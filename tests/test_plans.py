@@ -45,3 +45,20 @@ def test_hot_line_keys_are_cut_before_the_shuffle(spark):
     exchange_at = text.find("Exchange hashpartitioning(order_id")
     below = text[exchange_at:]
     assert exchange_at > 0 and "WindowGroupLimit" in below, "partial top-1 runs before the exchange"
+
+
+def test_stored_fact_is_sorted_by_date_within_files(spark):
+    import uuid
+
+    import pyarrow.parquet as pq
+
+    from bazaar.plans.refresh import Refresh
+    from bazaar.session import run_folder
+    from bazaar.sources.storage import Lakehouse
+
+    lake = Lakehouse(spark, run_folder(spark, "sorted"), namespace=f"s{uuid.uuid4().hex[:8]}_")
+    fact = Refresh(spark, data_dir("sf0.01"), lake).stored("fact_order_items")
+    for path in fact.inputFiles():
+        dates = pq.read_table(path.removeprefix("file:"), columns=["transaction_date"]).column(0).to_pylist()
+        present = [d for d in dates if d is not None]
+        assert present == sorted(present)
