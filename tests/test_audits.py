@@ -35,3 +35,24 @@ def test_quarantine_of_clean_lines_is_an_empty_table(spark):
     out = jobs.order_items_quarantine(spark, folder)
     assert out.count() == 0
     assert out.columns[-1] == "failed_fields"
+
+
+def test_checks_name_each_failing_field_once_in_order(spark):
+    """Made-up dirty lines: a NULL key, unparseable numbers and a day-first date."""
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from bazaar.plans import audits as plans
+    from bazaar.sources.feeds import ORDER_ITEMS_LANDED
+
+    at = datetime.datetime(2025, 1, 2)
+    good = ("2025-01-02", "2025-01-02 10:00:00", "C1", "O1", "1", "P1", "2", "INR", "10.00", "5%", "1.00",
+            "web", None, "f", at)
+    bad = ("02/01/2025", None, "C1", None, "x1", None, "two", "INR", "1,0.0", "5%", "n/a", "web", None, "f", at)
+    rows = plans.checked_order_lines(spark.createDataFrame([good, bad], ORDER_ITEMS_LANDED)) \
+        .orderBy(F.col("order_id").asc_nulls_last()).collect()
+    assert [r._check for r in rows] == ["valid", "quarantine"]
+    assert rows[0].failed_fields == []
+    assert rows[1].failed_fields == ["dt", "order_id", "item_seq", "product_id", "quantity", "unit_price",
+                                     "tax_amount"]
