@@ -32,7 +32,8 @@ def build_session(app: str = "bazaar", master: str | None = None, **conf: str) -
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**SETTINGS, "spark.ui.enabled": "false", **conf}.items():
+    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**SETTINGS, **quiet, **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 
