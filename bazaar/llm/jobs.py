@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, mixing
+from bazaar.llm import exact_dedup, mixing, quality, toxicity
+from bazaar.llm.labelled import fold
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +23,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents have equal texts, and which row of each group stays."""
     return exact_dedup.exact_copies(_table(spark, folder, "documents"))
+
+
+def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
+    held_out, predicted = fold(F.col("doc_id"), 4) == 2, (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *scored.columns[2:])
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and offending spans of each document; a quarter of the labels is held out from learning."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.train_toxicity(documents, labels.where(fold(F.col("doc_id"), 4) != 2))
+    return _with_verdict(toxicity.toxicity(documents, model), 0.3)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document; a quarter of the labels is held out from learning."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = quality.train_quality(documents, labels.where(fold(F.col("doc_id"), 4) != 2))
+    return _with_verdict(quality.quality_scores(documents, model), 0.7)
