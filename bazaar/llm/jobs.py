@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, mixing, quality, toxicity
+from bazaar.llm import exact_dedup, language, mixing, near_dedup, quality, toxicity
 from bazaar.llm.labelled import fold
 
 
@@ -42,3 +42,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     model = quality.train_quality(documents, labels.where(fold(F.col("doc_id"), 4) != 2))
     return _with_verdict(quality.quality_scores(documents, model), 0.7)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document; a third of the known languages is held out from learning."""
+    documents = _table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = language.train_languages(documents.where(~held_out))
+    found = language.identify_languages(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 75 % of their five-word shingles, and which one stays."""
+    return near_dedup.near_copies(_table(spark, folder, "documents")).drop("key")
