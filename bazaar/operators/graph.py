@@ -1,12 +1,12 @@
-"""Connected components of a bipartite graph by min-label propagation.
-
-Nodes (say customers) are linked through shared attribute values (say
-phone numbers). Each round takes, per attribute value, the smallest
-label of its nodes, then per node the smallest label of its values; both
-are hash aggregates with map-side combining, so a value shared by a huge
-number of nodes is reduced per task before any shuffle and no pair of
-nodes is ever materialised. Labels are checkpointed each round to cut the
-lineage, and the loop stops when no label changes.
+"""Connected components in rounds that grow with the logarithm of a component's width.
+
+Edges are rewired until every node hangs off the smallest node of its
+component. One round has two steps. First each node's larger neighbours are
+linked to its smallest neighbour, then its smaller neighbours and itself
+are. Chains fold up in this way about as fast as stars. Minima are hash
+aggregates with map-side combining, so a node with a huge number of edges is
+reduced per task before any shuffle. Each round is checkpointed to cut the
+lineage.
 """
 
 from __future__ import annotations
@@ -17,31 +17,53 @@ from pyspark.sql import functions as F
 from bazaar.session import shared_folder
 
 
-def bipartite_components(
-    nodes: DataFrame, links: DataFrame, node: str, value: str, max_rounds: int = 100
-) -> DataFrame:
-    """``node, component_id`` where component_id is the smallest node id in the component.
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Add ``least``, the smallest neighbour of node ``a``."""
+    return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
+
+
+def _link_larger(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("b", "a"))
+    larger = _with_least(both).where("b > a")
+    return larger.select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    linked = _with_least(edges)
+    between = linked.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return linked.select("a", F.col("least").alias("b")).union(between).distinct()
+
 
-    ``nodes`` holds every node once; ``links`` holds (node, value) pairs.
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``node, component_id`` for every node of an edge between two different nodes.
+
+    ``component_id`` is the smallest node that can be reached. Edges may
+    repeat and point either way; those with a null end are ignored.
     """
-    shared_folder(nodes.sparkSession)
-    links = links.select(node, value).distinct().checkpoint()
-    labels = nodes.select(node, F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        per_value = links.join(labels, node).groupBy(value).agg(F.min("label").alias("value_label"))
-        per_node = links.join(per_value, value).groupBy(node).agg(F.min("value_label").alias("reached"))
-        updated = labels.join(per_node, node, "left").select(
-            node,
-            F.least("label", F.coalesce("reached", "label")).alias("label"),
-            (F.col("reached") < F.col("label")).alias("__changed"),
-        ).checkpoint()
-        changed = updated.where("__changed").count()
-        labels = updated.drop("__changed")
-        if changed == 0:
+    shared_folder(edges.sparkSession)
+    a, b = F.col(left), F.col(right)
+    edges = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        before, state = state, edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component_id")
+        edges = _link_smaller(_link_larger(edges)).checkpoint()
+    least = edges.select(F.col("b").alias("node"), F.col("b").alias("component_id")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component_id")).union(least)
+
+
+def bipartite_components(nodes: DataFrame, links: DataFrame, node: str, value: str) -> DataFrame:
+    """``node, component_id`` for nodes that are linked through shared values (say a phone number).
+
+    ``nodes`` holds every node once; ``links`` holds (node, value) pairs. The
+    nodes of a value are linked to its smallest node, never to each other.
+    """
+    least = links.groupBy(value).agg(F.min(node).alias("__least"))
+    found = connected_components(links.join(least, value), node, "__least").withColumnRenamed("node", node)
+    return nodes.select(node).join(found, node, "left").withColumn(
+        "component_id", F.coalesce("component_id", F.col(node))
+    )
 
 
 def with_component_size(components: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from bazaar.operators.graph import bipartite_components
+from bazaar.operators.graph import bipartite_components, connected_components
 from bazaar.operators.ranking import global_position
 from bazaar.plans import loads
 from bazaar.session import run_folder
@@ -77,15 +77,36 @@ def test_snapshot_history_closes_changed_versions(spark):
 
 
 def test_components_follow_long_chains(spark):
-    # A path c0 - p0 - c1 - p1 - ... needs many propagation steps; plus two loners.
-    links = [(f"c{i:02d}", f"p{i}") for i in range(12)] + [(f"c{i + 1:02d}", f"p{i}") for i in range(12)]
-    nodes = spark.createDataFrame([(f"c{i:02d}",) for i in range(13)] + [("x",), ("y",)], "customer_id string")
-    edges = spark.createDataFrame(links + [("x", "q")], "customer_id string, phone string")
+    # A path c0 - p0 - c1 - p1 - ... of 300 customers; plus two loners.
+    size = 300
+    links = [(f"c{(i * 7) % size:03d}", f"p{i}") for i in range(size - 1)]
+    links += [(f"c{((i + 1) * 7) % size:03d}", f"p{i}") for i in range(size - 1)]
+    nodes = spark.createDataFrame([(f"c{i:03d}",) for i in range(size)] + [("x",), ("y",)], "customer_id string")
+    edges = spark.createDataFrame(links + [("x", "q"), ("y", None)], "customer_id string, phone string")
     out = {r.customer_id: r.component_id for r in bipartite_components(nodes, edges, "customer_id", "phone").collect()}
-    assert all(out[f"c{i:02d}"] == "c00" for i in range(13))
+    assert all(out[f"c{i:03d}"] == "c000" for i in range(size))
     assert out["x"] == "x" and out["y"] == "y"
 
 
+def test_components_match_a_union_find(spark):
+    random.seed(5)
+    edges = [(random.randrange(400), random.randrange(400)) for _ in range(260)] + [(3, None), (9, 9)]
+    parent = list(range(400))
+
+    def root(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        if b is not None:
+            a, b = sorted((root(a), root(b)))
+            parent[b] = a
+    linked = {x for a, b in edges if b is not None and a != b for x in (a, b)}
+    got = connected_components(spark.createDataFrame(edges, "p long, q long"), "p", "q").collect()
+    assert sorted(map(tuple, got)) == sorted((x, root(x)) for x in linked)
+
+
 def test_global_position_is_an_exact_total_order(spark):
     random.seed(3)
     rows = [(f"k{i:03d}", random.randint(0, 5)) for i in range(200)]
