@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, language, mixing, near_dedup, quality, toxicity
+from bazaar.llm import exact_dedup, language, mixing, near_dedup, pieces, quality, toxicity, warc
 from bazaar.llm.labelled import fold
+from bazaar.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +57,18 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 75 % of their five-word shingles, and which one stays."""
     return near_dedup.near_copies(_table(spark, folder, "documents")).drop("key")
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of each document, and whether they decode to its text."""
+    return pieces.encode_documents(_table(spark, folder, "documents"), pieces.load_vocabulary())
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back: payload digests, and which pages revisit another."""
+    archives = run_folder(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), archives)
+    page = [F.col(c).cast("long").alias(c) for c in ("page_id", "refers_to")]
+    return warc.capture_history(spark, archives).select(
+        page[0], "payload_bytes", "payload_digest", "record_type", page[1], "url_key", "captured_at"
+    )
