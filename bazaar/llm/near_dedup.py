@@ -7,13 +7,14 @@ band are candidates.
 
 Documents with equal sets form one class, which stands for all of them. Then
 
-1. each class is compared with the first class of the band it shares most
-   often with the same one, which joins most groups at one comparison each;
+1. each class is compared with one other of its bands at a time: first with the
+   one that leads most of them, then with the most central one of a larger
+   group, which joins most groups at one comparison per class;
 2. where a band still holds classes of different groups, those outside its
-   largest group are compared with all of the others.
+   largest group are compared with all of the others, in blocks.
 
 Every pair of candidates thus ends up in one group or is compared, without
-listing the pairs inside a group.
+listing the pairs of a group.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 64
 BAND_ROWS = 7
+TURNS = 1
+BLOCK = 1000
 SMALL_TABLE_ROWS = 1_000_000
 
 
@@ -120,41 +123,112 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= SIMILARITY_PERCENT * union).select("a", "b")
 
 
-def _sizes_allow(one: str, other: str) -> Column:
-    return 100 * F.least(one, other) >= SIMILARITY_PERCENT * F.greatest(one, other)
+def _nearest(candidates: DataFrame) -> DataFrame:
+    """Pairs ``a, b``: of each node's candidates ``first`` the one that it meets in most bands."""
+    times = candidates.groupBy("node", "first").agg(F.count(F.lit(1)).alias("times"))
+    return times.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("times", "first"))["first"].alias("b"))
+
+
+def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the bands that hold several groups, with their own group and the band's largest."""
+    grouped = members.select("band", "node", "n_shingles").join(groups, "node", "left").select(
+        "band", "node", "n_shingles", F.coalesce("component_id", "node").alias("component")
+    )
+    counts = grouped.groupBy("band", "component").agg(F.count(F.lit(1)).alias("times"))
+    largest = F.max(F.struct("times", "component"))["component"].alias("main")
+    mixed = counts.groupBy("band").agg(largest, F.count(F.lit(1)).alias("many")).where("many > 1").drop("many")
+    return grouped.join(mixed, "band").checkpoint()
+
+
+def _links_within(table: pa.Table) -> set[tuple[int, int]]:
+    """Links from the outside rows of one block to the others, one for each of the others' groups."""
+    outside = table["outside"].to_numpy()
+    nodes, groups = table["node"].to_numpy(), table["component"].to_numpy()
+    lists = table["shingles"].combine_chunks()
+    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    values, sizes = lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy()
+    ends = np.cumsum(sizes)
+    inside = np.flatnonzero(~outside)
+    held = values[np.repeat(~outside, sizes)]
+    starts = np.cumsum([0, *sizes[inside][:-1]])
+    found = set()
+    for k in np.flatnonzero(outside):
+        own = np.sort(values[ends[k] - sizes[k] : ends[k]])
+        at = np.minimum(np.searchsorted(own, held), len(own) - 1)
+        common = np.add.reduceat((own[at] == held).astype(np.int64), starts)
+        near = 100 * common >= SIMILARITY_PERCENT * (sizes[k] + sizes[inside] - common)
+        near &= groups[inside] != groups[k]
+        _, first = np.unique(groups[inside][near], return_index=True)
+        found.update((int(nodes[k]), int(n)) for n in nodes[inside][near][first])
+    return found
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare within each block of rows that come sorted by block."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    rest: list[pa.RecordBatch] = []
+
+    def links(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        pairs = sorted(_links_within(pa.Table.from_batches(parts)))
+        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], schema=schema)
+
+    last = None
+    for batch in batches:
+        blocks = np.stack([batch.column(c).to_numpy() for c in ("band", "row", "column")])
+        starts = [0, *(np.flatnonzero((blocks[:, 1:] != blocks[:, :-1]).any(axis=0)) + 1).tolist()] if batch.num_rows else []
+        for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=False):
+            block = tuple(blocks[:, start])
+            if rest and block != last:
+                yield links(rest)
+                rest = []
+            rest.append(batch.slice(start, end - start))
+            last = block
+    if rest:
+        yield links(rest)
+
+
+def _remaining_links(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare the members of each mixed band that are outside its largest group with all members of other groups.
+
+    Both sides are dealt into blocks of about ``BLOCK`` rows, and every block
+    of one meets every block of the other. Only links leave a task.
+    """
+    outside = F.col("component") != F.col("main")
+    sizes = mixed.groupBy("band").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("columns"), F.ceil(F.count_if(outside) / BLOCK).cast("int").alias("rows")
+    )
+    known = mixed.join(sizes, "band").join(sets, "node")
+    own_row, own_column = F.pmod(F.xxhash64("node"), "rows").cast("int"), F.pmod(F.xxhash64("node"), "columns").cast("int")
+    every = [F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("rows", "columns")]
+    kept = ("band", "node", "component", "shingles")
+    sides = known.where(outside).select(*kept, F.lit(True).alias("outside"), own_row.alias("row"), every[1].alias("column")).union(
+        known.select(*kept, F.lit(False), every[0], own_column)
+    )
+    dealt = sides.repartition("band", "row", "column").sortWithinPartitions("band", "row", "column")
+    return dealt.mapInArrow(_compare_blocks, "a long, b long").distinct()
 
 
 def _class_groups(documents: DataFrame, classes: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``node, component_id`` for every class that is linked to another one."""
     held = classes.select("node", "n_shingles", F.explode("bands").alias("band"))
     shared = held.groupBy("band").agg(F.count(F.lit(1)).alias("many"), F.min("node").alias("first")).where("many > 1")
-    members = held.join(shared.drop("many"), "band").checkpoint()
+    members = held.join(shared, "band").checkpoint()
 
     wanted = classes.join(members.select("node").distinct(), "node", "left_semi").select("key", "node").checkpoint()
     keyed = documents.select(_document_key(doc_id, text).alias("key"), F.col(text).alias("text")).join(_if_small(wanted), "key")
     schema = T.StructType([T.StructField("node", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
     sets = keep_first(keyed.select("node", "text").mapInArrow(_full_sets, schema), ["node"], [F.lit(0)]).checkpoint()
 
-    sized = members.where("node <> first").groupBy("node", "first").agg(F.count(F.lit(1)).alias("times"))
-    nearest = sized.groupBy("node").agg(F.max(F.struct("times", "first"))["first"].alias("b"))
-    links = _similar(nearest.withColumnRenamed("node", "a"), sets).checkpoint()
-    groups = connected_components(links, "a", "b").checkpoint()
-
-    grouped = members.select("band", "node", "n_shingles").join(groups, "node", "left").select(
-        "band", "node", "n_shingles", F.coalesce("component_id", "node").alias("component")
-    )
-    counts = grouped.groupBy("band", "component").agg(F.count(F.lit(1)).alias("times"))
-    mixed = counts.groupBy("band").agg(F.max(F.struct("times", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("many"))
-    open_bands = grouped.join(mixed.where("many > 1").drop("many"), "band").checkpoint()
-    outside = open_bands.where("component <> main").select(
-        "band", F.col("node").alias("a"), F.col("component").alias("own"), F.col("n_shingles").alias("size")
-    )
-    pairs = outside.join(open_bands, "band").where(
-        (F.col("own") != F.col("component")) & _sizes_allow("size", "n_shingles")
-        & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("node")))
-    )
-    more = _similar(pairs.select("a", F.col("node").alias("b")).distinct(), sets)
-    return connected_components(links.union(more), "a", "b")
+    links = _similar(_nearest(members.where("node <> first").select("node", "first")), sets).checkpoint()
+    central = members.groupBy("node").agg(F.sum("many").alias("weight")).checkpoint()
+    for _ in range(TURNS):
+        mixed = _mixed_bands(members, connected_components(links, "a", "b"))
+        inside = mixed.where("component = main").join(central, "node")
+        chosen = inside.groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("first"))
+        outside = mixed.where("component <> main").join(chosen, "band").select("node", "first")
+        links = links.union(_similar(_nearest(outside), sets).checkpoint())
+    mixed = _mixed_bands(members, connected_components(links, "a", "b"))
+    return connected_components(links.union(_remaining_links(mixed, sets)), "a", "b")
 
 
 def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
