@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, language, mixing, near_dedup, pieces, quality, toxicity, warc
+from bazaar.llm import exact_dedup, language, main_text, mixing, near_dedup, pieces, quality, toxicity, warc
 from bazaar.llm.labelled import fold
 from bazaar.session import run_folder
 
@@ -72,3 +72,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.capture_history(spark, archives).select(
         page[0], "payload_bytes", "payload_digest", "record_type", page[1], "url_key", "captured_at"
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each page, without menus, notices, adverts and other surroundings."""
+    return main_text.with_length(main_text.extract_main_text(_table(spark, folder, "pages")))
