@@ -89,3 +89,23 @@ def word_hashes(vocabulary: pa.Array, seed: int = 0) -> np.ndarray:
     factors = np.cumprod(np.full(longest + 1, draws.integers(0, 2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)))
     place = np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts))
     return mix64(segment_sums(table[data] * factors[place], starts) + np.diff(starts).astype(np.uint64))
+
+
+def row_blocks(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
+    """One table per run of rows with equal integer ``keys``, for rows that come sorted by them."""
+    rest: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held = np.stack([batch.column(k).to_numpy() for k in keys])
+        starts = [0, *(np.flatnonzero((held[:, 1:] != held[:, :-1]).any(axis=0)) + 1).tolist()]
+        for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+            block = tuple(held[:, start])
+            if rest and block != last:
+                yield pa.Table.from_batches(rest)
+                rest = []
+            rest.append(batch.slice(start, end - start))
+            last = block
+    if rest:
+        yield pa.Table.from_batches(rest)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, language, main_text, mixing, near_dedup, pieces, quality, toxicity, warc
+from bazaar.llm import exact_dedup, language, main_text, mixing, near_dedup, neighbours, pieces, quality, toxicity, warc
 from bazaar.llm.labelled import fold
 from bazaar.session import run_folder
 
@@ -77,3 +77,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each page, without menus, notices, adverts and other surroundings."""
     return main_text.with_length(main_text.extract_main_text(_table(spark, folder, "pages")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every twentieth embedding."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
