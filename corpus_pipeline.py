@@ -7,24 +7,48 @@ written as Parquet and read again as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, mixing
+from bazaar.llm import exact_dedup, language, mixing, near_dedup, pieces
 from bazaar.session import run_folder
 
+#: A text whose best language has a smaller share than this is in no language that is known.
+LEAST_SHARE = 0.3
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without a letter, or in no language of the corpus, go."""
+    found = language.identify_languages(docs, language.train_languages(docs), lang="__lang_pred", score="__score")
+    known = (F.col("__lang_pred") != language.UNKNOWN) & (F.col("__score") >= LEAST_SHARE)
+    return found.where(known).select(*docs.columns)
+
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts stays."""
     return exact_dedup.drop_exact_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group that shares at least 75 % of its five-word shingles stays."""
+    return near_dedup.drop_near_copies(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out so that sources come near their target shares."""
+    """Documents are repeated or left out so that sources come near their target shares."""
     return mixing.mix_sources(docs)
 
 
+def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Every document as the ids of its SentencePiece pieces."""
+    return pieces.encode_documents(docs, pieces.load_vocabulary())
+
+
 STAGES = [
-    ("exact duplicates", drop_exact_copies),
+    ("languages", keep_known_languages),
+    ("exact copies", drop_exact_copies),
+    ("near copies", drop_near_copies),
     ("source mix", mix_sources),
+    ("pieces", encode_pieces),
 ]
 
 
