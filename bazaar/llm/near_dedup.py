@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.llm.arrays import mix64, split_words, text_blocks, word_hashes
+from bazaar.llm.arrays import mix64, row_blocks, split_words, text_blocks, word_hashes
 from bazaar.operators.dedupe import keep_first
 from bazaar.operators.graph import connected_components
 from bazaar.session import shared_folder
@@ -165,26 +165,11 @@ def _links_within(table: pa.Table) -> set[tuple[int, int]]:
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare within each block of rows that come sorted by block."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-    rest: list[pa.RecordBatch] = []
-
-    def links(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        pairs = sorted(_links_within(pa.Table.from_batches(parts)))
-        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], schema=schema)
-
-    last = None
-    for batch in batches:
-        blocks = np.stack([batch.column(c).to_numpy() for c in ("band", "row", "column")])
-        starts = [0, *(np.flatnonzero((blocks[:, 1:] != blocks[:, :-1]).any(axis=0)) + 1).tolist()] if batch.num_rows else []
-        for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=False):
-            block = tuple(blocks[:, start])
-            if rest and block != last:
-                yield links(rest)
-                rest = []
-            rest.append(batch.slice(start, end - start))
-            last = block
-    if rest:
-        yield links(rest)
+    for block in row_blocks(batches, ("band", "row", "column")):
+        outside = block["outside"].to_numpy()
+        if outside.any() and not outside.all():
+            links = sorted(_links_within(block))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def _remaining_links(mixed: DataFrame, sets: DataFrame) -> DataFrame:

@@ -34,6 +34,9 @@ CAPTURES = (
     "page_id string, url string, url_key string, captured_at string, record_type string, refers_to string, "
     "payload_bytes long, payload_digest string, run long"
 )
+ROW_TYPES = pa.schema([
+    (name, pa.int64() if kind == "long" else pa.string()) for name, kind in (c.split() for c in CAPTURES.split(", "))
+])
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -162,7 +165,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             run = zlib.crc32(path.as_py().encode())
             captures = sorted((_capture(*record) for record in parse_records(unpacked(content.as_py()))), key=_order)
             if captures:
-                yield pa.RecordBatch.from_pylist([c | {"run": run} for c in captures])
+                yield pa.RecordBatch.from_pylist([c | {"run": run} for c in captures], ROW_TYPES)
 
 
 def merge_runs(runs: list[list[dict[str, object]]]) -> Iterator[dict[str, object]]:
@@ -198,9 +201,7 @@ def merge_runs(runs: list[list[dict[str, object]]]) -> Iterator[dict[str, object
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     runs: dict[int, list[dict[str, object]]] = {}
-    schema = None
     for batch in batches:
-        schema = batch.schema
         for capture in batch.to_pylist():
             runs.setdefault(capture["run"], []).append(capture)
     for run in runs.values():
@@ -209,10 +210,10 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for capture in merge_runs(list(runs.values())):
         held.append(capture)
         if len(held) == PAGES_PER_FILE:
-            yield pa.RecordBatch.from_pylist(held, schema)
+            yield pa.RecordBatch.from_pylist(held, ROW_TYPES)
             held = []
     if held:
-        yield pa.RecordBatch.from_pylist(held, schema)
+        yield pa.RecordBatch.from_pylist(held, ROW_TYPES)
 
 
 def capture_history(spark: SparkSession, folder: str) -> DataFrame:
