@@ -38,7 +38,6 @@ WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 64
 BAND_ROWS = 7
-TURNS = 1
 BLOCK = 1000
 SMALL_TABLE_ROWS = 1_000_000
 
@@ -206,12 +205,12 @@ def _class_groups(documents: DataFrame, classes: DataFrame, doc_id: str, text: s
 
     links = _similar(_nearest(members.where("node <> first").select("node", "first")), sets).checkpoint()
     central = members.groupBy("node").agg(F.sum("many").alias("weight")).checkpoint()
-    for _ in range(TURNS):
-        mixed = _mixed_bands(members, connected_components(links, "a", "b"))
-        inside = mixed.where("component = main").join(central, "node")
-        chosen = inside.groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("first"))
-        outside = mixed.where("component <> main").join(chosen, "band").select("node", "first")
-        links = links.union(_similar(_nearest(outside), sets).checkpoint())
+    mixed = _mixed_bands(members, links.toDF("node", "component_id"))  # a first guess at the groups
+    inside = mixed.where("component = main").join(central, "node")
+    chosen = inside.groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("first"))
+    outside = mixed.where("component <> main").join(chosen, "band").select("node", "first").where("node <> first")
+    links = links.union(_similar(_nearest(outside), sets).checkpoint())
+
     mixed = _mixed_bands(members, connected_components(links, "a", "b"))
     return connected_components(links.union(_remaining_links(mixed, sets)), "a", "b")
 

@@ -107,7 +107,7 @@ def test_near_copies_match_brute_force(spark):
 
 
 def test_leftover_members_are_compared_over_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "TURNS", 0)
+    monkeypatch.setattr(near_dedup, "_nearest", lambda candidates: candidates.selectExpr("node as a", "first as b").limit(0))
     monkeypatch.setattr(near_dedup, "BLOCK", 3)
     rows = list(enumerate(edited_copies(4, 50)))
     want, _ = groups_by_brute_force(rows)
