@@ -17,21 +17,28 @@ from pyspark.sql import functions as F
 from bazaar.session import shared_folder
 
 
+#: Edge tables up to this size are worked on in one task, which spares each round its shuffles.
+FEW_EDGES = 500_000
+
+
 def _with_least(edges: DataFrame) -> DataFrame:
     """Add ``least``, the smallest neighbour of node ``a``."""
     return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
 
 
+def _edges(frame: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Edges ``a, b`` from pairs of columns; rows stay in their partitions."""
+    made = F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs]))
+    return frame.select(made)
+
+
 def _link_larger(edges: DataFrame) -> DataFrame:
-    both = edges.union(edges.select("b", "a"))
-    larger = _with_least(both).where("b > a")
-    return larger.select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+    larger = _with_least(_edges(edges, ("a", "b"), ("b", "a"))).where("b > a")
+    return larger.select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
 
 
 def _link_smaller(edges: DataFrame) -> DataFrame:
-    linked = _with_least(edges)
-    between = linked.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return linked.select("a", F.col("least").alias("b")).union(between).distinct()
+    return _edges(_with_least(edges), ("a", "least"), ("b", "least")).where("a > b").distinct()
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -48,6 +55,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         before, state = state, edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
+        if state[0] <= FEW_EDGES:
+            edges = edges.coalesce(1)
         edges = _link_smaller(_link_larger(edges)).checkpoint()
     least = edges.select(F.col("b").alias("node"), F.col("b").alias("component_id")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component_id")).union(least)

@@ -2,14 +2,16 @@
 
 import random
 import uuid
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+from bazaar.operators import graph
 from bazaar.operators.graph import bipartite_components, connected_components
 from bazaar.operators.ranking import global_position
 from bazaar.plans import loads
+from bazaar.plans.history import dated_versions, fact_customer_as_of_order
 from bazaar.session import run_folder
 from bazaar.sources.feeds import ORDER_ITEM_FIELDS, ORDER_ITEMS_LANDED
 from bazaar.sources.storage import Lakehouse
@@ -52,28 +54,49 @@ def test_merge_is_idempotent_and_order_free(spark):
         lines(spark, [("f1", 1, "A", "1", "1"), ("f1", 1, "B", "1", "1")]),
         lines(spark, [("f2", 5, "A", "1", "3"), ("f2", 5, "C", "01", "1")]),
         lines(spark, [("f3", 3, "A", "1", "2"), ("f3", 3, "C", "1", "4")]),
+        lines(spark, []),
     ]
-    results = []
-    for order in ([0, 1, 2], [2, 1, 0], [1, 0, 2, 2]):
-        merger = loads.FactMerger(spark, run_folder(spark, "merge") + "/fact", buckets=4)
-        for i in order:
+    for order in ([3, 0, 1, 2], [2, 1, 3, 0], [1, 0, 2, 2]):
+        path = run_folder(spark, "merge") + "/fact"
+        for turn, i in enumerate(order):
+            merger = loads.FactMerger(spark, path)  # reopened before each batch
             merger.merge(batches[i])
-        results.append(sorted((r.transaction_id, r.seq_no, r.quantity) for r in merger.fact().collect()))
-    assert results[0] == results[1] == results[2]
-    assert results[0] == [("A", 1, 3), ("B", 1, 1), ("C", 1, 1), ("C", 1, 4)]
-
-
-def test_snapshot_history_closes_changed_versions(spark):
-    first = spark.createDataFrame([("c1", "MH"), ("c2", "KA")], "customer_id string, state string")
-    second = spark.createDataFrame([("c1", "GJ"), ("c2", "KA"), ("c3", "DL")], "customer_id string, state string")
-    t1, t2 = datetime(2025, 1, 1), datetime(2025, 2, 1)
-    history = loads.apply_snapshot(None, first, "customer_id", ["state"], t1)
-    history = loads.apply_snapshot(history, second, "customer_id", ["state"], t2)
-    got = sorted((r.customer_id, r.state, r.valid_from, r.valid_to, r.is_current) for r in history.collect())
-    assert got == [
-        ("c1", "GJ", t2, None, True), ("c1", "MH", t1, t2, False),
-        ("c2", "KA", t1, None, True), ("c3", "DL", t2, None, True),
-    ]
+            if turn == 1:
+                merger.compact()
+        rows = sorted((r.transaction_id, r.seq_no, r.quantity) for r in loads.FactMerger(spark, path).fact().collect())
+        assert rows == [("A", 1, 3), ("B", 1, 1), ("C", 1, 1), ("C", 1, 4)]
+
+
+def test_a_merge_that_stops_before_its_ledger_entry_changes_nothing(spark):
+    path = run_folder(spark, "merge") + "/fact"
+    merger = loads.FactMerger(spark, path)
+    assert merger.fact().count() == 0
+    merger.merge(lines(spark, [("f1", 1, "A", "1", "1")]))
+    # The versions of a second batch are written, but the job stops before it publishes them.
+    merger._latest(merger._typed(lines(spark, [("f2", 2, "A", "1", "9")]))).write.parquet(f"{path}/versions/stopped")
+    assert [r.quantity for r in merger.fact().collect()] == [1]
+    merger.merge(lines(spark, [("f2", 2, "A", "1", "9")]))
+    assert [r.quantity for r in merger.fact().collect()] == [9]
+
+
+def test_versions_follow_exports(spark):
+    jan, feb, mar, apr = (date(2025, m, 1) for m in range(1, 5))
+    rows = [("c1", "MH", jan), ("c1", "MH", feb), ("c1", "GJ", mar), ("c1", "MH", apr), ("c2", None, jan), ("c2", "KA", feb),
+            ("c2", "KA", apr), ("c3", "Z", mar), ("c3", "A", mar), ("c3", "A", mar), (None, "A", jan)]
+    versions = dated_versions(spark.createDataFrame(rows, "customer_id string, state string, day date"), "customer_id", "day", ["state"])
+    assert sorted(map(tuple, versions.collect()), key=repr) == sorted([
+        ("c1", "MH", jan, mar, False), ("c1", "GJ", mar, apr, False), ("c1", "MH", apr, None, True),
+        ("c2", None, jan, feb, False), ("c2", "KA", feb, None, True), ("c3", "A", mar, None, True),
+    ], key=repr)
+
+    places = versions.withColumns({"country": F.lit("India"), "region": F.lit("West")})
+    lines = [("o1", "c1", date(2024, 12, 31)), ("o2", "c1", jan), ("o3", "c1", date(2025, 3, 31)), ("o4", "c1", date(2026, 1, 1)),
+             ("o5", None, jan), ("o6", "c2", None), ("o7", "c2", jan), ("o8", "x", jan)]
+    fact = spark.createDataFrame(lines, "transaction_id string, customer_id string, transaction_date date")
+    fact = fact.withColumns({"seq_no": F.lit(1), "net_amount_inr": F.lit(1)})
+    found = {r.transaction_id: (r.customer_valid_from, r.state) for r in fact_customer_as_of_order(fact, places).collect()}
+    assert found == {"o1": (None, None), "o2": (jan, "MH"), "o3": (mar, "GJ"), "o4": (apr, "MH"), "o5": (None, None),
+                     "o6": (None, None), "o7": (jan, None), "o8": (None, None)}
 
 
 def test_components_follow_long_chains(spark):
@@ -88,7 +111,9 @@ def test_components_follow_long_chains(spark):
     assert out["x"] == "x" and out["y"] == "y"
 
 
-def test_components_match_a_union_find(spark):
+@pytest.mark.parametrize("few", [0, 500_000])
+def test_components_match_a_union_find(spark, monkeypatch, few):
+    monkeypatch.setattr(graph, "FEW_EDGES", few)
     random.seed(5)
     edges = [(random.randrange(400), random.randrange(400)) for _ in range(260)] + [(3, None), (9, 9)]
     parent = list(range(400))
