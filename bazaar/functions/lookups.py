@@ -60,17 +60,3 @@ def region_matched(country: Column, state: Column, regions: Mapping | None = Non
     """True when the pair is in the region map (a mapping to ``Other`` counts as matched)."""
     regions = REGIONS if regions is None else regions
     return nested_lookup([country, state], regions).isNotNull()
-
-
-def lookup_frame(spark: SparkSession, mapping: Mapping[str, object], columns: list[str]) -> DataFrame:
-    """Flatten a (possibly nested) mapping into a relation, e.g. 35 (country, state, region) rows."""
-    def rows(prefix, m):
-        for key, value in m.items():
-            if isinstance(value, Mapping):
-                yield from rows(prefix + (key,), value)
-            else:
-                yield prefix + (key, value)
-
-    data = list(rows((), mapping))
-    schema = ", ".join(f"{c} string" for c in columns)
-    return spark.createDataFrame([tuple(str(v) for v in r) for r in data], schema)

@@ -1,8 +1,8 @@
 """Order-line money arithmetic in exact decimals.
 
-Amounts are ``decimal(20,4)``, percentages ``decimal(9,4)`` and rates
-``decimal(10,4)``; every product below fits in 38 digits without losing
-scale, so rounding up with ``ceil`` is exact (7% of 100 is 7, not 8).
+Amounts and percentages keep 8 decimals and rates 4. Every product below
+fits in 38 digits without losing scale, so rounding up with ``ceil`` is
+exact (7% of 100 is 7, not 8).
 A NULL operand gives NULL, and so does an amount too large for its type
 (``try_cast``), under ANSI mode or not.
 """
@@ -35,8 +35,8 @@ def gross_amount(quantity: Column, unit_price: Column) -> Column:
 
 def discount_amount(gross: Column, pct: Column) -> Column:
     """Smallest whole unit >= gross x pct / 100 (-1.5 gives -1)."""
-    share = gross.try_cast(AMOUNT) * pct.try_cast(PERCENT) * F.lit(0.01).cast("decimal(2,2)")
-    return F.ceil(share).try_cast("bigint")
+    hundredfold = F.ceil(gross.try_cast(AMOUNT) * pct.try_cast(PERCENT))  # rounding up twice is rounding up once
+    return F.ceil(hundredfold * F.lit(0.01).cast("decimal(2,2)")).try_cast("bigint")
 
 
 def net_amount(gross: Column, discount: Column, tax: Column) -> Column:
@@ -60,17 +60,3 @@ def rate_for(currency: Column, rates: Mapping[str, str] | None = None) -> Column
 def convert_currency(net: Column, rate: Column) -> Column:
     """Smallest whole rupee >= net x rate."""
     return F.ceil(net.try_cast(AMOUNT) * rate.try_cast(RATE)).try_cast("bigint")
-
-
-def double_amounts(quantity: Column, price: Column, pct: Column, tax: Column, rate: Column):
-    """Gross, discount, net and INR in floating point, as spreadsheets and older jobs compute them.
-
-    ``ceil`` over doubles can overstate a discount by a unit (100 x 7 / 100
-    is 7.000000000000001, which rounds up to 8); use this only to
-    reproduce figures made that way.
-    """
-    gross = quantity.cast("double") * price.cast("double")
-    discount = F.ceil(gross * (pct.cast("double") / F.lit(100.0))).cast("bigint")
-    net = gross - discount + tax.cast("double")
-    inr = F.ceil(net * rate.cast("double")).cast("bigint")
-    return gross, discount, net, inr

@@ -12,13 +12,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact decimal types used for money; doubles would round 7% of 100 up to 8.
-PRICE = "decimal(18,4)"
-PERCENT = "decimal(9,4)"
-AMOUNT = "decimal(20,4)"
+# Exact decimal types for money arithmetic; doubles would round 7% of 100 up to 8.
+# An amount times a percentage fills the 38 digits that a decimal can have.
+AMOUNT = "decimal(24,8)"
+PERCENT = "decimal(13,8)"
 RATE = "decimal(10,4)"
 
 INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def cast_int(c: Column) -> Column:
@@ -26,6 +27,11 @@ def cast_int(c: Column) -> Column:
     return F.when(c.rlike(INT_TEXT), c.try_cast("int"))
 
 
+def cast_number(c: Column, to: str = "double") -> Column:
+    """Number text to a floating type; ``22d`` and ``NaN``, which casts accept, are NULL."""
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast(to))
+
+
 def strip_unit(c: Column, unit: str = "g") -> Column:
     """Remove every occurrence of ``unit`` (case-sensitive), then read an int: ``305g`` -> 305."""
     return cast_int(F.replace(c, F.lit(unit), F.lit("")))
@@ -33,7 +39,7 @@ def strip_unit(c: Column, unit: str = "g") -> Column:
 
 def decimal_comma(c: Column) -> Column:
     """Turn every ``,`` into ``.`` and read a float: ``22,5`` -> 22.5, ``1,234.5`` -> NULL."""
-    return F.translate(c, ",", ".").try_cast("float")
+    return cast_number(F.translate(c, ",", "."), "float")
 
 
 def number_words(c: Column, words: Mapping[str, int] | None = None) -> Column:
@@ -45,24 +51,19 @@ def number_words(c: Column, words: Mapping[str, int] | None = None) -> Column:
     return out
 
 
-def strip_chars(c: Column, chars: str, to: str = PRICE) -> Column:
-    """Remove every character of ``chars`` and read the rest as a number of type ``to``."""
-    return F.translate(c, chars, "").try_cast(to)
-
-
-def strip_currency(c: Column, symbols: str = "$", to: str = PRICE) -> Column:
-    """``$12.50`` -> 12.50; ``1,299.00`` stays unparseable."""
-    return strip_chars(c, symbols, to)
+def strip_currency(c: Column, symbols: str = "$") -> Column:
+    """``$12.50`` -> 12.5; ``1,299.00`` stays unparseable."""
+    return cast_number(F.translate(c, symbols, ""))
 
 
-def strip_percent(c: Column, to: str = PERCENT) -> Column:
+def strip_percent(c: Column) -> Column:
     """``21%`` -> 21, still on a 0-100 scale."""
-    return strip_chars(c, "%", to)
+    return cast_number(F.translate(c, "%", ""))
 
 
-def keep_numeric(c: Column, to: str = PRICE) -> Column:
+def keep_numeric(c: Column) -> Column:
     """Keep only digits, ``.`` and ``-``: ``tax 3.10`` -> 3.1, ``1,5`` -> 15, ``Rs. 5`` -> 0.5."""
-    return F.regexp_replace(c, r"[^0-9.\-]", "").try_cast(to)
+    return cast_number(F.regexp_replace(c, r"[^0-9.\-]", ""))
 
 
 def abs_or_zero(c: Column) -> Column:

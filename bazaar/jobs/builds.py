@@ -1,6 +1,6 @@
 """Table-build jobs: bronze, silver, gold and the full refresh.
 
-Each job writes its table (and the stored tables it reads) into a fresh
+Each job replaces its table (and the stored tables it reads) in the feeds'
 lakehouse and returns the stored table. The ``*_SQL`` constants state the
 same results in DuckDB SQL over the raw feeds registered as views under
 their names; the tests compare both engines.
@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.jobs import workspace
+from bazaar.jobs import lakehouse
 from bazaar.plans.refresh import Refresh
 
 
 def build_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Write one build, after the stored tables it reads, and return it."""
-    return Refresh(spark, base, workspace(spark, name)).stored(name)
+    return Refresh(spark, base, lakehouse(spark, base)).stored(name)
 
 
 def bronze_order_items(spark: SparkSession, base: str) -> DataFrame:
@@ -106,7 +106,7 @@ def fact_order_items(spark: SparkSession, base: str) -> DataFrame:
 
 def full_refresh_all_layers(spark: SparkSession, base: str) -> DataFrame:
     """Every bronze, silver and gold table in dependency order; one row per table written."""
-    return Refresh(spark, base, workspace(spark, "refresh")).run_all()
+    return Refresh(spark, base, lakehouse(spark, base)).run_all()
 
 
 # --- DuckDB statements of the same results -------------------------------------------

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bazaar.functions import lookups
 from bazaar.jobs import star_schema
 from bazaar.jobs.builds import FACT_ROWS_SQL, SILVER_CUSTOMERS_ROWS_SQL
-from bazaar.plans import basket, customers, models
+from bazaar.plans import basket, customers, history, models
+from bazaar.session import configure
+from bazaar.sources.feeds import CUSTOMER_SNAPSHOTS, read_feed
 
 
 def frequently_bought_together(spark: SparkSession, base: str) -> DataFrame:
@@ -19,10 +23,23 @@ def customer_identity_components(spark: SparkSession, base: str) -> DataFrame:
     return basket.customer_identity_components(star_schema(spark, base).silver_customers)
 
 
+def dim_customers_history(spark: SparkSession, base: str) -> DataFrame:
+    """Dated versions of each customer's attributes, from the monthly exports of the customer list."""
+    exports = read_feed(configure(spark), base, "raw_customer_snapshots", CUSTOMER_SNAPSHOTS)
+    attributes = ("phone", "country_code", "country", "state")
+    versions = history.dated_versions(exports.fillna({"phone": basket.MISSING_PHONE}), "customer_id", "snapshot_date", attributes)
+    return versions.withColumn("region", lookups.region_for(F.col("country"), F.col("state")))
+
+
+def fact_customer_as_of_order(spark: SparkSession, base: str) -> DataFrame:
+    """Each order line with its customer's address and region on the order date."""
+    return history.fact_customer_as_of_order(star_schema(spark, base).fact, dim_customers_history(spark, base))
+
+
 def customer_segments(spark: SparkSession, base: str) -> DataFrame:
     """Behavioural segments from recency, frequency and spend."""
     summary = customers.customer_purchase_summary(star_schema(spark, base).fact)
-    return models.customer_segments(customers.customer_rfm_scores(summary))
+    return models.customer_segments(customers.buying_behaviour(summary))
 
 
 def category_demand_forecast(spark: SparkSession, base: str) -> DataFrame:

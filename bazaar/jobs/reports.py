@@ -9,16 +9,22 @@ Parquet scan. The ``*_SQL`` constants state the same results in DuckDB.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bazaar.jobs import star_schema
+from bazaar.jobs import lakehouse, star_schema
 from bazaar.jobs.builds import (
     DIM_CUSTOMERS_ROWS_SQL,
     DIM_DATE_ROWS_SQL,
     DIM_PRODUCTS_ROWS_SQL,
     FACT_ROWS_SQL,
+    PRICING_SQL,
+    RAW_TIE_ORDER_SQL,
     SILVER_PRODUCTS_ROWS_SQL,
+    typed_lines_sql,
 )
-from bazaar.plans import customers, reports
+from bazaar.plans import customers, gold, reports, silver
+from bazaar.plans.refresh import Refresh
+from bazaar.sources.sql import table_from_query
 
 
 def sales_trend_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -169,6 +175,43 @@ def product_performance(spark: SparkSession, base: str) -> DataFrame:
     return reports.product_performance(star.fact, star.dim_products)
 
 
+def customer_churn(spark: SparkSession, base: str) -> DataFrame:
+    """Customers without an order in the feed's last 90 days, with their last order date and lifetime spend."""
+    fact = star_schema(spark, base).fact
+    last_sale = fact.select(F.max("transaction_date")).scalar()
+    return customers.customer_churn(customers.customer_purchase_summary(fact), last_sale, 90)
+
+
+def product_repurchase_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Buyers and repeat buyers per product, and the mean and median days until they come back."""
+    return customers.product_repurchase_intervals(star_schema(spark, base).fact)
+
+
+def monthly_sales_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """INR sales per month as they stood when it closed and as they stand now, after late lines and corrections."""
+    star = star_schema(spark, base)
+    at_close = silver.type_order_lines(silver.lines_at_month_close(star.raw("raw_order_items")), star.run_ts)
+    return customers.monthly_sales_restatement(gold.fact_order_items(at_close), star.fact)
+
+
+#: Defined in SQL over the stored fact, as analysts define their own reports.
+DISCOUNT_EFFECTIVENESS_QUERY = """
+SELECT CASE WHEN discount_percent < 0 THEN 'negative' WHEN discount_percent = 0 THEN 'none'
+            WHEN discount_percent <= 10 THEN '0-10' WHEN discount_percent <= 20 THEN '10-20'
+            WHEN discount_percent <= 30 THEN '20-30' WHEN discount_percent > 30 THEN 'over 30' END AS discount_band,
+       count(*) AS line_count, sum(quantity) AS units,
+       sum(quantity) / count(quantity) AS units_per_line, sum(net_amount_inr) AS net_amount_inr
+FROM {fact} GROUP BY 1"""
+
+
+def discount_effectiveness(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, units and INR sales per discount band, stored as a report table of the lakehouse."""
+    lake = lakehouse(spark, base)
+    Refresh(spark, base, lake).stored("fact_order_items")
+    query = DISCOUNT_EFFECTIVENESS_QUERY.format(fact=lake.name("gold", "fact_order_items"))
+    return table_from_query(lake, query, "gold", "discount_effectiveness")
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 LINE_MEASURES_SQL = """count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS units,
@@ -427,3 +470,49 @@ SELECT p.product_id, pc.category_name, p.line_count, p.units, p.net_amount_inr,
   CAST(rank() OVER (PARTITION BY pc.category_name ORDER BY p.net_amount_inr DESC NULLS LAST) AS INTEGER)
     AS category_rank
 FROM per_product p LEFT JOIN product_category pc ON p.product_id = pc.product_id"""
+
+CUSTOMER_CHURN_SQL = f"""WITH {PURCHASE_SUMMARY_ROWS_SQL},
+last_sale AS (SELECT max(transaction_date) AS day FROM fact)
+SELECT customer_id, last_order_date, CAST(date_diff('day', last_order_date, day) AS INTEGER) AS days_since_last_order,
+  orders, net_amount_inr
+FROM purchase_summary, last_sale WHERE date_diff('day', last_order_date, day) > 90"""
+
+PRODUCT_REPURCHASE_INTERVALS_SQL = f"""WITH {FACT_ROWS_SQL},
+days AS (
+  SELECT DISTINCT product_id, customer_id, transaction_date FROM fact
+  WHERE quantity > 0 AND product_id IS NOT NULL AND customer_id IS NOT NULL AND transaction_date IS NOT NULL
+),
+gaps AS (
+  SELECT product_id, customer_id, date_diff('day', lag(transaction_date) OVER (
+    PARTITION BY product_id, customer_id ORDER BY transaction_date), transaction_date) AS gap
+  FROM days
+)
+SELECT product_id, count(DISTINCT customer_id) AS buyers,
+  count(DISTINCT CASE WHEN gap IS NOT NULL THEN customer_id END) AS repeat_buyers,
+  count(gap) AS intervals, avg(gap) AS mean_days, median(gap) AS median_days
+FROM gaps GROUP BY 1"""
+
+DISCOUNT_EFFECTIVENESS_SQL = f"WITH {FACT_ROWS_SQL}" + DISCOUNT_EFFECTIVENESS_QUERY.format(fact="fact")
+
+MONTHLY_SALES_RESTATEMENT_SQL = f"""WITH {FACT_ROWS_SQL},
+months AS (
+  SELECT DISTINCT date_trunc('month', CAST(try_strptime(dt, '%Y-%m-%d') AS DATE)) AS month FROM raw_order_items
+),
+landed_by_close AS (
+  SELECT r.*, m.month, row_number() OVER (
+    PARTITION BY m.month, order_id, item_seq ORDER BY landed_at DESC NULLS LAST, {RAW_TIE_ORDER_SQL}) AS rn
+  FROM raw_order_items r JOIN months m ON r.landed_at < m.month + INTERVAL 1 MONTH
+),
+{typed_lines_sql("landed_by_close", "rn = 1 AND date_trunc('month', CAST(try_strptime(dt, '%Y-%m-%d') AS DATE)) = month")
+ .replace("silver_lines AS", "closing_silver_lines AS")},
+{PRICING_SQL.replace("silver_lines", "closing_silver_lines").replace("priced_lines", "closing_priced_lines")
+ .replace("discounted_lines", "closing_discounted_lines").replace("netted_lines", "closing_netted_lines")
+ .replace("fact AS", "closing_fact AS")},
+closed AS (SELECT date_trunc('month', transaction_date) AS month_start, count(*) AS n, sum(net_amount_inr) AS net
+           FROM closing_fact WHERE transaction_date IS NOT NULL GROUP BY 1),
+now AS (SELECT date_trunc('month', transaction_date) AS month_start, count(*) AS n, sum(net_amount_inr) AS net
+        FROM fact WHERE transaction_date IS NOT NULL GROUP BY 1)
+SELECT CAST(month_start AS DATE) AS month_start, COALESCE(c.n, 0) AS lines_at_close, COALESCE(f.n, 0) AS final_lines,
+  CAST(c.net AS BIGINT) AS net_inr_at_close, CAST(f.net AS BIGINT) AS final_net_inr,
+  CAST(COALESCE(f.net, 0) - COALESCE(c.net, 0) AS BIGINT) AS restated_inr
+FROM closed c FULL JOIN now f USING (month_start)"""

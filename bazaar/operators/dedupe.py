@@ -33,8 +33,3 @@ def keep_latest(
     """The latest ``version`` of each key; ties go to the smallest ``tie_breakers``, NULLs last."""
     order = [F.col(version).desc_nulls_last()] + ascending_nulls_last(tie_breakers)
     return keep_first(df, keys, order)
-
-
-def duplicate_keys(df: DataFrame, keys: Sequence[str], count: str = "row_count") -> DataFrame:
-    """Keys occurring on more than one row, with their row counts."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count)).where(F.col(count) > 1)

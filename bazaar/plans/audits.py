@@ -172,28 +172,18 @@ def unmatched_regions(silver_customers: DataFrame) -> DataFrame:
 def fact_orphan_keys(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Fact lines whose product or customer id is missing from its dimension (NULL counts as missing).
 
-    The fact is aggregated once per (product, customer) pair and both keys
-    are checked on that aggregate, so the order lines are deduplicated
-    and shuffled once for both kinds of orphan.
+    Each line counts once for its product and once for its customer. Totals
+    are combined before any shuffle and only then looked up, so a best
+    seller never skews a join.
     """
-    pairs = fact.groupBy("product_id", "customer_id").agg(
+    keys = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in ("product", "customer")]))
+    totals = fact.select(keys.alias("key"), "net_amount_inr").groupBy("key").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("net_amount_inr").cast("bigint").alias("net_amount_inr")
+    ).select("key.kind", "key.id", "line_count", "net_amount_inr")
+    known = dim_products.select(F.lit("product").alias("kind"), F.col("product_id").alias("id")).union(
+        dim_customers.select(F.lit("customer"), "customer_id")
     )
-    products = dim_products.where(F.col("product_id").isNotNull()).select("product_id").distinct() \
-        .withColumn("__product_known", F.lit(True))
-    customers = dim_customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct() \
-        .withColumn("__customer_known", F.lit(True))
-    checked = pairs.join(products, "product_id", "left").join(customers, "customer_id", "left")
-    orphans = F.array_compact(F.array(
-        F.when(F.col("__product_known").isNull(), F.struct(F.lit("product").alias("kind"), F.col("product_id").alias("id"))),
-        F.when(F.col("__customer_known").isNull(), F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("id"))),
-    ))
-    return (
-        checked.select(F.explode(orphans).alias("o"), "line_count", "net_amount_inr")
-        .groupBy(F.col("o.kind").alias("kind"), F.col("o.id").alias("id"))
-        .agg(F.sum("line_count").cast("bigint").alias("line_count"),
-             F.sum("net_amount_inr").cast("bigint").alias("net_amount_inr"))
-    )
+    return totals.join(known, ["kind", "id"], "left_anti")
 
 
 def currency_coverage(fact: DataFrame) -> DataFrame:
@@ -261,14 +251,6 @@ def failed_fields() -> Column:
     return F.array_compact(F.array(*checks))
 
 
-def split_order_lines(raw_items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines that pass every check, unchanged; lines that fail, with their reasons)."""
-    flagged = raw_items.withColumn("failed_fields", failed_fields())
-    bad = flagged.where(F.size("failed_fields") > 0).select(*QUARANTINE_COLUMNS, "failed_fields")
-    good = flagged.where(F.size("failed_fields") == 0).drop("failed_fields")
-    return good, bad
-
-
 CHECK = "_check"
 
 

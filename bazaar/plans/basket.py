@@ -1,57 +1,48 @@
 """Market-basket analysis and customer identity resolution.
 
-Frequent product pairs are mined with Spark ML's parallel FP-Growth,
-which grows conditional pattern trees per item group instead of listing
-every pair inside every basket. Customers sharing a phone number are
-grouped with the bipartite components operator.
+Product pairs come from a self-join of the orders' distinct products.
+Customers sharing a phone number are grouped with the bipartite components
+operator.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.operators.graph import bipartite_components, with_component_size
+from bazaar.session import shared_folder
 
 MISSING_PHONE = "Not Available"
 
 
-def baskets(fact: DataFrame) -> DataFrame:
-    """One row per order with the set of its distinct products."""
-    lines = fact.where(F.col("transaction_id").isNotNull() & F.col("product_id").isNotNull())
-    return lines.groupBy("transaction_id").agg(F.collect_set("product_id").alias("items"))
-
-
 def frequently_bought_together(fact: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Product pairs in at least ``min_orders`` baskets, with support and confidence."""
-    carts = baskets(fact).checkpoint()
-    total = carts.count()
-    if total == 0:
-        return fact.sparkSession.createDataFrame(
-            [], "product_a string, product_b string, order_count bigint, support double, "
-                "confidence_a_b double, confidence_b_a double")
-    # FP-Growth keeps itemsets whose count is >= ceil(minSupport * total); half an order
-    # below the threshold keeps the ceiling exactly at min_orders despite rounding.
-    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / total).fit(carts)
-    itemsets = model.freqItemsets
-    singles = itemsets.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("product"), F.col("freq").alias("baskets")
-    )
-    pairs = itemsets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"),
-        F.array_max("items").alias("product_b"),
-        F.col("freq").alias("order_count"),
+    """Product pairs in at least ``min_orders`` orders, with support and confidence.
+
+    Products in fewer orders can't be in such a pair and are dropped before
+    lines meet. Pairs are counted where they arise, so the shuffle after the
+    join carries one row per pair and task.
+    """
+    shared_folder(fact.sparkSession)
+    lines = fact.where(F.col("transaction_id").isNotNull() & F.col("product_id").isNotNull())
+    items = lines.select("transaction_id", "product_id").distinct().checkpoint()
+    total = items.select(F.countDistinct("transaction_id")).first()[0]
+    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders).checkpoint()
+    often = items.join(counts.select("product_id"), "product_id").select("transaction_id", "product_id")
+    a, b = (often.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
+    pairs = (
+        a.join(b, "transaction_id").where("product_a < product_b")
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count"))
+        .where(F.col("order_count") >= min_orders)
     )
-    a = singles.select(F.col("product").alias("product_a"), F.col("baskets").alias("__a"))
-    b = singles.select(F.col("product").alias("product_b"), F.col("baskets").alias("__b"))
-    return pairs.join(a, "product_a").join(b, "product_b").select(
+    of_a, of_b = (counts.select(F.col("product_id").alias(name), F.col("orders").alias(f"__{name}")) for name in ("product_a", "product_b"))
+    return pairs.join(of_a, "product_a").join(of_b, "product_b").select(
         "product_a",
         "product_b",
         "order_count",
         (F.col("order_count") / F.lit(total)).alias("support"),
-        (F.col("order_count") / F.col("__a")).alias("confidence_a_b"),
-        (F.col("order_count") / F.col("__b")).alias("confidence_b_a"),
+        (F.col("order_count") / F.col("__product_a")).alias("confidence_a_b"),
+        (F.col("order_count") / F.col("__product_b")).alias("confidence_b_a"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.sources import feeds
 from bazaar.sources.feeds import with_lineage
+from bazaar.sources.storage import Lakehouse
 
 BRONZE_FEEDS = {
     "bronze_order_items": "raw_order_items",
@@ -51,3 +52,13 @@ def bronze_from_csv(spark: SparkSession, glob: str, feed: str, loaded_at, sep: s
     schema = feeds.ORDER_ITEMS if feed == "raw_order_items" else feeds.SCHEMAS[feed]
     raw = feeds.csv_scan(spark, glob, schema, sep)
     return land(raw, schema.fieldNames(), loaded_at)
+
+
+def replace_from_csv(lake: Lakehouse, folder: str, loaded_at, sep: str = ",") -> dict[str, DataFrame]:
+    """Replace all bronze tables with the CSV files in ``folder/<feed>``; returns the stored tables by feed."""
+    return {
+        feed: lake.replace(
+            bronze_from_csv(lake.spark, f"{folder}/{feed}/*.csv", feed, loaded_at, sep), "bronze", build.removeprefix("bronze_")
+        )
+        for build, feed in BRONZE_FEEDS.items()
+    }

@@ -81,6 +81,16 @@ def customer_purchase_summary(fact: DataFrame) -> DataFrame:
 RFM_AS_OF = dt.date(2026, 1, 1)
 
 
+def buying_behaviour(summary: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
+    """Recency, frequency and spend of every customer with a dated order."""
+    return summary.where(F.col("last_order_date").isNotNull()).select(
+        "customer_id",
+        F.datediff(F.lit(as_of), F.col("last_order_date")).cast("int").alias("recency_days"),
+        F.col("orders").alias("frequency"),
+        F.coalesce(F.col(NET), F.lit(0)).cast("bigint").alias("monetary"),
+    )
+
+
 def customer_rfm_scores(summary: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """Quintile scores on recency, frequency and spend, exact and distributed.
 
@@ -90,12 +100,7 @@ def customer_rfm_scores(summary: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataF
     read them back instead of recomputing the fact.
     """
     shared_folder(summary.sparkSession)
-    base = summary.where(F.col("last_order_date").isNotNull()).select(
-        "customer_id",
-        F.datediff(F.lit(as_of), F.col("last_order_date")).cast("int").alias("recency_days"),
-        F.col("orders").alias("frequency"),
-        F.coalesce(F.col(NET), F.lit(0)).cast("bigint").alias("monetary"),
-    ).checkpoint()
+    base = buying_behaviour(summary, as_of).checkpoint()
     total = base.select(F.count(F.lit(1))).scalar()
     scored = base
     for score, key in (("r_score", F.col("recency_days").desc()),
@@ -189,11 +194,12 @@ def approx_distinct_customers_daily(fact: DataFrame, lg_k: int = 14) -> DataFram
     The DataSketches HLL sketch keeps an exact list of hashed ids while a
     day's count is small and switches to 2^``lg_k`` registers (about 0.8%
     standard error at 14) as it grows; sketches merge map-side, so a day's
-    buyers are never collected in one place.
+    buyers are never collected in one place. Sketches skip empty text, so
+    ids are counted behind a fixed word.
     """
     return fact.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("id "), "customer_id"), lg_k)).cast("double").alias("approx_customers"),
     )
 
 
@@ -213,3 +219,59 @@ def heavy_hitter_products(fact: DataFrame, threshold: float = 0.01) -> DataFrame
         F.col("__count").cast("double").alias("est_lines"),
         (F.col("__count") / total).cast("double").alias("share"),
     )
+
+
+def customer_churn(summary: DataFrame, last_sale, days: int = 90) -> DataFrame:
+    """Customers whose last order is more than ``days`` before ``last_sale``, the feed's last order date."""
+    gone = F.datediff(last_sale, F.col("last_order_date"))
+    return summary.withColumn("days_since_last_order", gone).where(gone > days).select(
+        "customer_id", "last_order_date", "days_since_last_order", "orders", NET
+    )
+
+
+def product_repurchase_intervals(fact: DataFrame) -> DataFrame:
+    """Per product its buyers, those who came back, and the days between their purchase days.
+
+    Purchase days are distinct per product and customer. How often each
+    interval occurs is counted per product before means and medians are
+    taken, so a best seller costs one row per number of days.
+    """
+    bought = fact.where((F.col("quantity") > 0) & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    days = bought.where(F.col("transaction_date").isNotNull()).select("product_id", "customer_id", "transaction_date").distinct()
+    order = Window.partitionBy("product_id", "customer_id").orderBy("transaction_date")
+    gap = F.datediff("transaction_date", F.lag("transaction_date").over(order))
+    counted = days.select(
+        "product_id", gap.alias("days"), (F.row_number().over(order)).alias("visit")
+    ).groupBy("product_id", "days").agg(
+        F.count(F.lit(1)).alias("times"), F.count_if(F.col("visit") == 2).alias("returned")
+    )
+    times = F.when(F.col("days").isNotNull(), F.col("times")).otherwise(0)
+    return counted.groupBy("product_id").agg(
+        F.sum(F.when(F.col("days").isNull(), F.col("times"))).cast("bigint").alias("buyers"),
+        F.sum("returned").cast("bigint").alias("repeat_buyers"),
+        F.sum(times).cast("bigint").alias("intervals"),
+        (F.sum(F.col("days") * times) / F.nullif(F.sum(times), F.lit(0))).cast("double").alias("mean_days"),
+        F.percentile("days", 0.5, times).cast("double").alias("median_days"),
+    )
+
+
+def monthly_sales_restatement(at_close: DataFrame, final: DataFrame) -> DataFrame:
+    """Per month its lines and INR sales as known when it closed, as known now, and the difference.
+
+    ``at_close`` has the fact lines that stood when their month closed;
+    ``final`` is the fact.
+    """
+    def monthly(rows: DataFrame, lines: str, net: str) -> DataFrame:
+        return rows.where(F.col("transaction_date").isNotNull()).groupBy(
+            dates.month_start(F.col("transaction_date")).alias("month_start")
+        ).agg(F.count(F.lit(1)).alias(lines), F.sum(NET).cast("bigint").alias(net))
+
+    closed = monthly(at_close, "lines_at_close", "net_inr_at_close")
+    return closed.join(monthly(final, "final_lines", "final_net_inr"), "month_start", "full_outer").select(
+        "month_start",
+        F.coalesce("lines_at_close", F.lit(0)).alias("lines_at_close"),
+        F.coalesce("final_lines", F.lit(0)).alias("final_lines"),
+        "net_inr_at_close",
+        "final_net_inr",
+        (F.coalesce("final_net_inr", F.lit(0)) - F.coalesce("net_inr_at_close", F.lit(0))).alias("restated_inr"),
+    )

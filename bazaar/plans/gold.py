@@ -26,31 +26,19 @@ FACT_COLUMNS = (
 )
 
 
-def fact_order_items(
-    silver_items: DataFrame, rates: dict | None = None, keep: Sequence[str] = (), arithmetic: str = "decimal"
-) -> DataFrame:
+def fact_order_items(silver_items: DataFrame, rates: dict | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Amounts, date key, coupon flag and INR conversion for every silver order line.
 
-    Money is exact: prices, percentages and taxes are re-read as decimals
-    (a double holding a 4-decimal value converts back exactly), products
-    are rounded up in decimal and published as doubles. Columns named in
-    ``keep`` are carried through after the fact's own. ``arithmetic="double"``
-    computes in floating point instead, to reproduce figures made that way.
+    Money is exact: prices, percentages and taxes are read as decimals (a
+    double of up to 15 digits converts back exactly), products are rounded
+    up in decimal and published as doubles. Columns named in ``keep`` are
+    carried through after the fact's own.
     """
     rate = money.rate_for(F.col("unit_price_currency"), rates)
-    if arithmetic == "double":
-        gross, discount, net, inr = money.double_amounts(
-            F.col("quantity"), F.col("unit_price"), F.col("discount_pct"), F.col("tax_amount"), rate)
-    elif arithmetic == "decimal":
-        price = F.col("unit_price").try_cast(numbers.PRICE)
-        pct = F.col("discount_pct").try_cast(numbers.PERCENT)
-        tax = F.col("tax_amount").try_cast(numbers.AMOUNT)
-        gross = money.gross_amount(F.col("quantity"), price)
-        discount = money.discount_amount(gross, pct)
-        net = money.net_amount(gross, discount, tax)
-        inr = money.convert_currency(net, rate)
-    else:
-        raise ValueError(f"arithmetic must be 'decimal' or 'double', not {arithmetic!r}")
+    gross = money.gross_amount(F.col("quantity"), F.col("unit_price").try_cast(numbers.AMOUNT))
+    discount = money.discount_amount(gross, F.col("discount_pct"))
+    net = money.net_amount(gross, discount, F.col("tax_amount"))
+    inr = money.convert_currency(net, rate)
     return silver_items.select(
         dates.date_key(F.col("dt")).alias("date_id"),
         F.col("dt").alias("transaction_date"),
@@ -64,11 +52,11 @@ def fact_order_items(
         F.col("coupon_code").isNotNull().cast("int").alias("coupon_flag"),
         "unit_price_currency",
         "quantity",
-        F.col("unit_price").cast("double").alias("unit_price"),
+        "unit_price",
         gross.cast("double").alias("gross_amount"),
-        F.col("discount_pct").cast("double").alias("discount_percent"),
+        F.col("discount_pct").alias("discount_percent"),
         discount.alias("discount_amount"),
-        F.col("tax_amount").cast("double").alias("tax_amount"),
+        "tax_amount",
         net.cast("double").alias("net_amount"),
         inr.alias("net_amount_inr"),
         *keep,
@@ -78,7 +66,7 @@ def fact_order_items(
 def fact_from_raw(raw_items: DataFrame, processed_at=None) -> DataFrame:
     """The fact straight from raw order lines, as one lazy plan."""
     lines = silver.latest_order_lines(raw_items)
-    typed = silver.type_order_lines(lines, processed_at, exact=True)
+    typed = silver.type_order_lines(lines, processed_at)
     return fact_order_items(typed)
 
 

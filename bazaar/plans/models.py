@@ -57,39 +57,32 @@ def daily_category_units(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     )
 
 
-def category_demand_forecast(
-    daily: DataFrame, horizon: int = 28, weeks: int = 8, as_of=None
-) -> DataFrame:
+def category_demand_forecast(daily: DataFrame, horizon: int = 28, half_life_weeks: int = 4, as_of=None) -> DataFrame:
     """Seasonal forecast of daily units per category for ``horizon`` days.
 
-    Each forecast day gets its category's mean units on the same weekday
-    over the ``weeks`` weeks up to ``as_of`` (default: the last day with
-    sales). Days without sales count as zero because weekday sums are
-    divided by the number of weeks rather than by the days seen. The
-    daily units, one row per category and day, are checkpointed first so
-    every step reads them rather than the order lines again.
+    Each forecast day gets its category's mean units on the same weekday,
+    over all weeks since the category's first sale up to ``as_of`` (default:
+    the last day with sales). A week counts half as much as one that is
+    ``half_life_weeks`` newer, and days without sales count as zero. Lines
+    without a category form a category of their own. The daily units, one
+    row per category and day, are checkpointed, so every step reads them
+    rather than the order lines again.
     """
     shared_folder(daily.sparkSession)
     daily = daily.checkpoint()
-    if as_of is None:
-        last = daily.select(F.max("transaction_date")).scalar()
-    else:
-        last = F.lit(as_of).cast("date")
-    recent = daily.where(
-        (F.col("transaction_date") > F.date_sub(last, weeks * 7)) & (F.col("transaction_date") <= last)
-    )
-    profile = recent.groupBy("category_name", F.dayofweek("transaction_date").alias("weekday")).agg(
-        (F.sum("units") / F.lit(weeks)).alias("forecast_units")
+    last = daily.select(F.max("transaction_date")).scalar() if as_of is None else F.lit(as_of).cast("date")
+    fade = 0.5 ** (1 / half_life_weeks)
+    age = F.floor(F.datediff(last, F.col("transaction_date")) / 7)
+    weighted = F.col("units") * F.pow(F.lit(fade), age)
+    sums = daily.where(F.col("transaction_date") <= last).groupBy("category_name").agg(
+        F.array(*[F.sum(F.when(F.dayofweek("transaction_date") == d, weighted).otherwise(0)) for d in range(1, 8)]).alias("sums"),
+        ((1 - F.pow(F.lit(fade), F.max(age) + 1)) / (1 - fade)).alias("weight"),
     )
-    # Each category row generates its own forecast days, so no grid join is needed.
-    days = F.sequence(F.date_add(last, 1), F.date_add(last, horizon))
-    grid = recent.select("category_name").distinct().select(
-        "category_name", F.explode(days).alias("forecast_date")
-    ).withColumn("weekday", F.dayofweek("forecast_date"))
-    return grid.join(profile, ["category_name", "weekday"], "left").select(
+    days = F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon)))
+    return sums.select("category_name", "sums", "weight", days.alias("forecast_date")).select(
         "category_name",
         "forecast_date",
-        F.coalesce("forecast_units", F.lit(0.0)).cast("double").alias("forecast_units"),
+        (F.element_at("sums", F.dayofweek("forecast_date")) / F.col("weight")).cast("double").alias("forecast_units"),
     )
 
 
@@ -102,11 +95,12 @@ def dense_ids(values: DataFrame, column: str, name: str) -> DataFrame:
 def product_recommendations(
     fact: DataFrame, k: int = 10, rank: int = 16, iterations: int = 10, seed: int = 7
 ) -> DataFrame:
-    """Top ``k`` products per customer from implicit-feedback ALS on purchased units."""
+    """Top ``k`` products per customer from implicit-feedback ALS on purchased units; returns are no purchases."""
     shared_folder(fact.sparkSession)
-    lines = fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    bought = F.col("quantity").isNull() | (F.col("quantity") > 0)
+    lines = fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & bought)
     feedback = lines.groupBy("customer_id", "product_id").agg(
-        F.sum(F.greatest(F.coalesce("quantity", F.lit(1)), F.lit(1))).cast("float").alias("strength")
+        F.sum(F.coalesce("quantity", F.lit(1))).cast("float").alias("strength")
     ).checkpoint()
     users = dense_ids(feedback, "customer_id", "user")
     items = dense_ids(feedback, "product_id", "item")

@@ -7,7 +7,7 @@ a report. Every repair is a native expression in a single ``select``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions import dates, numbers, text
@@ -105,22 +105,29 @@ def order_item_fields() -> dict[str, Column]:
     }
 
 
-DOUBLE_FIELDS = ("unit_price", "discount_pct", "tax_amount")
-
-
 def latest_order_lines(raw: DataFrame) -> DataFrame:
     """One raw row per (order_id, item_seq) text pair: the latest landed, ties by raw fields."""
     return keep_latest(raw, ORDER_LINE_KEY, "landed_at", ORDER_ITEM_FIELDS)
 
 
-def type_order_lines(lines: DataFrame, processed_at, exact: bool = False) -> DataFrame:
-    """Parse the raw text of order lines; ``exact`` keeps money as decimals for the fact."""
-    typed = order_item_fields()
-    cols = []
-    for name, expr in typed.items():
-        if name in DOUBLE_FIELDS and not exact:
-            expr = expr.cast("double")
-        cols.append(expr.alias(name))
+def lines_at_month_close(raw: DataFrame) -> DataFrame:
+    """The version of each order line that stood when the month of its order date had just closed.
+
+    A version counts in its own month only, so it stood at the close if it
+    had landed by then and no later version had.
+    """
+    closed = F.add_months(F.trunc(dates.date_from_text(F.col("dt"), dates.ORDER_DATE), "month"), 1).cast("timestamp")
+    last_wins = [F.col("landed_at").asc(), *[F.col(c).desc_nulls_first() for c in ORDER_ITEM_FIELDS]]
+    versions = raw.distinct().withColumn(
+        "__next", F.lead("landed_at").over(Window.partitionBy(*ORDER_LINE_KEY).orderBy(*last_wins))
+    )
+    stood = (F.col("landed_at") < closed) & (F.col("__next").isNull() | (F.col("__next") >= closed))
+    return versions.where(stood).drop("__next")
+
+
+def type_order_lines(lines: DataFrame, processed_at) -> DataFrame:
+    """Parse the raw text of order lines."""
+    cols = [expr.alias(name) for name, expr in order_item_fields().items()]
     cols.append(F.col("landing_file").alias("_source_file"))
     cols.append(F.lit(processed_at).cast("timestamp").alias("processed_time"))
     return lines.select(*cols)

@@ -40,6 +40,8 @@ PRODUCTS = T.StructType(
 
 CUSTOMERS = T.StructType(_text("customer_id", "phone", "country_code", "country", "state"))
 
+CUSTOMER_SNAPSHOTS = T.StructType([T.StructField("snapshot_date", T.DateType(), True), *CUSTOMERS.fields])
+
 BRANDS = T.StructType(_text("brand_id", "brand_name", "category_code"))
 
 CATEGORIES = T.StructType(_text("category_code", "category_name"))
@@ -91,6 +93,8 @@ def csv_scan(spark: SparkSession, glob: str, schema: T.StructType, sep: str = ",
         .option("header", True)
         .option("sep", sep)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')  # a quote in a field is doubled, and a backslash is an ordinary character
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(glob)

@@ -23,26 +23,3 @@ def sql_over_views(spark: SparkSession, frames: Mapping[str, DataFrame], query:
 def table_from_query(lake: Lakehouse, query: str, layer: str, table: str) -> DataFrame:
     """Replace a stored table with the result of a SELECT (CTEs allowed)."""
     return lake.replace(lake.spark.sql(query), layer, table)
-
-
-# The product dimension as Spark SQL over views named silver_products,
-# silver_brands and silver_categories: the same rows as gold.dim_products.
-DIM_PRODUCTS_QUERY = """
-WITH brand_names AS (
-  SELECT b.brand_code,
-         min_by(named_struct('brand_name', b.brand_name, 'category_name', c.category_name),
-                named_struct('a', b.brand_name IS NULL, 'b', b.brand_name,
-                             'c', c.category_name IS NULL, 'd', c.category_name)) AS names
-  FROM silver_brands b
-  JOIN silver_categories c ON b.category_code = c.category_code
-  WHERE c.category_code IS NOT NULL
-  GROUP BY b.brand_code
-)
-SELECT p.product_id, p.sku, p.category_code,
-       coalesce(n.names.category_name, 'Not Available') AS category_name,
-       p.brand_code,
-       coalesce(n.names.brand_name, 'Not Available') AS brand_name,
-       p.color, p.size, p.material, p.weight_grams, p.length_cm, p.width_cm, p.height_cm, p.rating_count
-FROM silver_products p
-LEFT JOIN brand_names n ON p.brand_code = n.brand_code
-"""

@@ -53,7 +53,13 @@ class Lakehouse:
             )
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(layer, table))
+        """Whether the table is stored; one that an earlier session wrote is named in this session's catalog."""
+        if self.spark.catalog.tableExists(self.name(layer, table)):
+            return True
+        if not path_exists(self.spark, f"{self.location(layer, table)}/_SUCCESS"):
+            return False
+        self.register(layer, table, self.location(layer, table))
+        return True
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
@@ -70,7 +76,7 @@ class Lakehouse:
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(layer, table))
+        writer.option("path", self.location(layer, table)).saveAsTable(self.name(layer, table))
         return self.table(layer, table)
 
     def replace_merging_schema(self, df: DataFrame, layer: str, table: str) -> DataFrame:
@@ -127,9 +133,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the cluster's file system."""
     hadoop_path, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path))
-
-
-def delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that the calling job created earlier in the same run."""
-    hadoop_path, fs = _hadoop_path(spark, path)
-    fs.delete(hadoop_path, True)

@@ -52,11 +52,10 @@ def test_unit_and_comma_numbers(session):
 def test_quantity_price_percent_tax(session):
     assert one_column(session, ["Two", "3", "two", "-1", "01", None], numbers.number_words) == [2, 3, None, -1, 1, None]
     prices = one_column(session, ["$12.50", "$1,200", "10.00"], numbers.strip_currency)
-    assert prices == [Decimal("12.5"), None, Decimal("10")]
-    assert one_column(session, ["21%", "7.5%", "0"], numbers.strip_percent) == [
-        Decimal("21"), Decimal("7.5"), Decimal("0")]
+    assert prices == [12.5, None, 10.0]
+    assert one_column(session, ["21%", "7.5%", "0"], numbers.strip_percent) == [21.0, 7.5, 0.0]
     taxes = one_column(session, ["-3.25 USD", "1,5", "Rs. 5", "n/a", "tax 3.10"], numbers.keep_numeric)
-    assert taxes == [Decimal("-3.25"), Decimal("15"), Decimal("0.5"), None, Decimal("3.1")]
+    assert taxes == [-3.25, 15.0, 0.5, None, 3.1]
 
 
 def test_dates_and_times(session):
@@ -94,7 +93,6 @@ def test_regions(session):
     assert got == ["West", "Other", "Other", "Other", "Other"]
     matched = [r[0] for r in df.select(lookups.region_matched(F.col("country"), F.col("state"))).collect()]
     assert matched == [True, False, False, True, False]
-    assert lookups.lookup_frame(session, lookups.REGIONS, ["country", "state", "region"]).count() == 35
 
 
 MONEY_CASES = [
@@ -104,6 +102,8 @@ MONEY_CASES = [
     ("-1", "15", "10%", "0", "INR", -15.0, -1, -14.0, -14),
     ("1", "200", "0%", "10", "EUR", 200.0, 0, 210.0, None),
     ("1", "200", None, "10", "GBP", 200.0, None, None, None),
+    ("3", "12.34567", "33.33333%", "0", "INR", 37.03701, 13, 24.03701, 25),
+    ("1", "300000000000000.5", "200000%", "0", "EUR", 300000000000000.5, None, None, None),
 ]
 
 
@@ -123,13 +123,6 @@ def _typed_money(session, cases):
     )
 
 
-def test_double_arithmetic_reproduces_rounded_up_discounts(session):
-    case = [("Two", "$50", "7%", "4.50", "usd", 100.0, 8, 96.5, 8520)]
-    got = gold.fact_order_items(_typed_money(session, case), arithmetic="double").select(
-        "gross_amount", "discount_amount", "net_amount", "net_amount_inr").collect()
-    assert [tuple(r) for r in got] == [tuple(case[0][5:])]
-
-
 def test_money_is_exact(session):
     got = gold.fact_order_items(_typed_money(session, MONEY_CASES)).select(
         "gross_amount", "discount_amount", "net_amount", "net_amount_inr").collect()
@@ -154,7 +147,13 @@ def test_order_line_key_keeps_padding_apart(session):
 
 def test_oversized_amounts_become_null_not_errors(session):
     # Made-up extreme values that overflow the amount types.
-    case = [("2000000000", "99999999999999.99", "10%", "1", "INR", None, None, None, None)]
+    case = [("2000000000", "99999999999999999.99", "10%", "1", "INR", None, None, None, None)]
     got = gold.fact_order_items(_typed_money(session, case)).select(
         "gross_amount", "discount_amount", "net_amount", "net_amount_inr").collect()
     assert [tuple(r) for r in got] == [(None, None, None, None)]
+
+
+def test_only_number_text_is_a_number(session):
+    lengths = ["22,5", "22d", "22.5f", "NaN", "Infinity", "1,234.5", " 7 ", ".5", "1e2", "", None]
+    assert one_column(session, lengths, numbers.decimal_comma) == [22.5, None, None, None, None, None, 7.0, 0.5, 100.0, None, None]
+    assert one_column(session, ["33.33333%", "100000%"], numbers.strip_percent) == [33.33333, 100000.0]

@@ -26,18 +26,39 @@ def test_segments_cover_every_scored_customer(spark):
     assert [spend[s] for s in sorted(spend)] == sorted(spend.values())
 
 
-def test_forecast_beats_zero_on_held_out_weeks(star):
+def test_forecast_beats_last_week_on_held_out_weeks(star):
     daily = models.daily_category_units(star.fact, star.dim_products).cache()
-    last = daily.agg(F.max("transaction_date")).first()[0]
-    cutoff = last - dt.timedelta(days=28)
-    forecast = models.category_demand_forecast(daily, horizon=28, weeks=8, as_of=cutoff)
-    actual = daily.where(F.col("transaction_date") > F.lit(cutoff)).withColumnRenamed(
-        "transaction_date", "forecast_date")
-    joined = forecast.join(actual, ["category_name", "forecast_date"], "left").fillna({"units": 0})
-    err = joined.agg(F.avg(F.abs(F.col("forecast_units") - F.col("units"))).alias("mae"),
-                     F.avg(F.abs(F.col("units"))).alias("zero_mae")).first()
-    assert forecast.count() == 28 * forecast.select("category_name").distinct().count()
-    assert err.mae < err.zero_mae
+    cutoff = daily.agg(F.max("transaction_date")).first()[0] - dt.timedelta(days=28)
+    forecast = {(r.category_name, r.forecast_date): r.forecast_units
+                for r in models.category_demand_forecast(daily, horizon=28, as_of=cutoff).collect()}
+    units = {(r.category_name, r.transaction_date): r.units or 0 for r in daily.collect()}
+    names = {name for name, _ in units}
+    assert None in names and {name for name, _ in forecast} == names
+    ours = last_week = 0.0
+    for (name, day), guess in forecast.items():
+        actual = units.get((name, day), 0)
+        weeks_ahead = (day - cutoff).days // 7 + ((day - cutoff).days % 7 > 0)
+        ours += abs(guess - actual)
+        last_week += abs(units.get((name, day - dt.timedelta(days=7 * weeks_ahead)), 0) - actual)
+    assert ours < last_week
+
+
+def test_forecast_of_known_weeks(spark):
+    monday = dt.date(2025, 3, 3)
+    rows = [(None, monday, 4), (None, monday + dt.timedelta(days=7), 8), ("a", monday + dt.timedelta(days=7), 6)]
+    daily = spark.createDataFrame(rows, "category_name string, transaction_date date, units bigint")
+    out = models.category_demand_forecast(daily, horizon=7, half_life_weeks=1).collect()
+    assert len(out) == 14
+    mondays = {r.category_name: r.forecast_units for r in out if r.forecast_date == monday + dt.timedelta(days=14)}
+    assert mondays == {None: pytest.approx((8 + 4 * 0.5) / 1.5), "a": pytest.approx(6.0)}
+    assert sum(r.forecast_units for r in out) == pytest.approx(sum(mondays.values()))
+
+
+def test_returns_are_no_purchases(spark):
+    rows = [("c1", "p1", 2), ("c1", "p2", -1), ("c2", "p1", 1), ("c2", "p3", 1)]
+    fact = spark.createDataFrame(rows, "customer_id string, product_id string, quantity int")
+    found = models.product_recommendations(fact, k=3, rank=2, iterations=2).collect()
+    assert "p2" not in {r.product_id for r in found}
 
 
 def test_recommendations_are_ten_distinct_known_products(spark, star):

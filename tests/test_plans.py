@@ -35,9 +35,11 @@ def test_filters_reach_the_scan(spark):
 
 def test_category_report_aggregates_before_the_join(spark):
     star = Star(spark, data_dir("sf0.01"))
-    physical = plan(reports.sales_by_category(star.fact, star.dim_products))
-    join_at = min(physical.find("Join"), physical.find("BroadcastHashJoin") if "BroadcastHashJoin" in physical else 10**9)
-    assert "HashAggregate" in physical[join_at:], "the fact side is aggregated below the join"
+    physical = plan(reports.sales_by_category(star.fact, star.dim_products)).split("\n")
+    join_at = next(i for i, line in enumerate(physical) if "Join" in line)
+    indent = next(i for i, c in enumerate(physical[join_at]) if c.isalpha())
+    fact_side = next(line for line in physical[join_at + 1 :] if "raw_order_items" in line or "HashAggregate" in line)
+    assert "HashAggregate" in fact_side and "order_id" not in physical[join_at][indent:], "the fact side is aggregated below the join"
 
 
 def test_hot_line_keys_are_cut_before_the_shuffle(spark):

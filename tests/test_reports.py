@@ -11,7 +11,8 @@ NAMES = [
     "weekend_vs_weekday_sales", "order_totals", "average_order_value_monthly",
     "customer_purchase_summary", "customer_rfm_scores", "repeat_customer_rate_monthly",
     "customer_first_purchase_cohorts", "rolling_7day_sales", "month_over_month_growth",
-    "heavy_hitter_products", "returns_summary", "product_performance",
+    "heavy_hitter_products", "returns_summary", "product_performance", "customer_churn",
+    "product_repurchase_intervals", "discount_effectiveness", "monthly_sales_restatement",
 ]
 
 

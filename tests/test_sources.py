@@ -6,9 +6,8 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from bazaar.plans import bronze
-from bazaar.plans.star import Star
 from bazaar.sources import feeds
-from bazaar.sources.sql import DIM_PRODUCTS_QUERY, sql_over_views
+from bazaar.sources.sql import sql_over_views
 from tests.compare import data_dir
 
 
@@ -33,14 +32,10 @@ def test_csv_landing_round_trips_padding_and_nulls(spark):
         assert landed.where(~F.col("_source_file").contains(f"{folder}/{feed}/")).count() == 0
 
 
-def test_sql_dimension_equals_dataframe_dimension(spark):
-    star = Star(spark, data_dir("odd"))
-    via_sql = sql_over_views(spark, {
-        "silver_products": star.silver_products,
-        "silver_brands": star.silver_brands,
-        "silver_categories": star.silver_categories,
-    }, DIM_PRODUCTS_QUERY)
-    _same(via_sql, star.dim_products)
+def test_sql_over_views_names_the_frames(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    out = sql_over_views(spark, {"one": rows, "two": rows.where("v > 1")}, "SELECT * FROM one JOIN two USING (k)")
+    assert [tuple(r) for r in out.collect()] == [("b", 2, 2)]
 
 
 def test_table_from_query_stores_a_cte_result(spark):
