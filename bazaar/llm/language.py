@@ -62,7 +62,8 @@ def gram_presence(texts: pa.Array) -> np.ndarray:
 
 
 def _scaled(present: np.ndarray) -> np.ndarray:
-    return present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+    present /= np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+    return present
 
 
 def _snippets(texts: pa.Array, draws: np.random.Generator) -> pa.Array:
@@ -79,17 +80,18 @@ def fit(texts: pa.Array, languages: list[str], seed: int = 0) -> Model:
     draws = np.random.default_rng(seed)
     names = sorted(set(languages))
     own = np.array([names.index(x) for x in languages] * 2)
-    rows = np.concatenate([_scaled(gram_presence(texts)), _scaled(gram_presence(_snippets(texts, draws)))])
+    every = pa.concat_arrays([texts.cast(pa.string()), _snippets(texts, draws)])
     chosen = np.concatenate([draws.permutation(np.flatnonzero(own == k))[:LANDMARKS] for k in range(len(names))])
-    landmarks = rows[chosen]
+    landmarks = _scaled(gram_presence(every.take(pa.array(chosen))))
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     large = values > values.max() * 1e-6
     whiten = vectors[:, large] / np.sqrt(values[large])
-    features = (rows @ landmarks.T) @ whiten
+    kernels = [_scaled(gram_presence(every.slice(at, ROWS))) @ landmarks.T for at in range(0, len(every), ROWS)]
+    features = np.concatenate(kernels) @ whiten
     middle, target = features.mean(axis=0), np.eye(len(names))[own]
     centred = features - middle
     slopes = np.linalg.solve(
-        centred.T @ centred + RIDGE * len(rows) * np.eye(features.shape[1]), centred.T @ (target - target.mean(axis=0))
+        centred.T @ centred + RIDGE * len(every) * np.eye(features.shape[1]), centred.T @ (target - target.mean(axis=0))
     )
     return Model(names, (landmarks.T @ (whiten @ slopes)).astype(np.float32), target.mean(axis=0) - middle @ slopes)
 

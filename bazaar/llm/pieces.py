@@ -30,7 +30,8 @@ from bazaar.llm.arrays import text_blocks
 
 SPACE = "▁"
 UNKNOWN = -1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+BLOCK_BYTES = 2 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -62,7 +63,7 @@ class Encoder:
         self.ids = {p: i for i, p in enumerate(vocabulary.pieces) if p}
         self.longest = max(map(len, self.ids))
         self.known: dict[str, bytes] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
 
     def _stays_apart(self, left: int, right: int) -> bool:
         """Whether merging the characters of two pieces gives these two pieces again."""
@@ -88,9 +89,10 @@ class Encoder:
                     continue
                 before = last[at]
                 if before >= 0:
-                    fits = apart.get((before, piece))
+                    pair = before << 32 | piece
+                    fits = apart.get(pair)
                     if fits is None:
-                        fits = apart[before, piece] = self._stays_apart(before, piece)
+                        fits = apart[pair] = self._stays_apart(before, piece)
                     if not fits:
                         continue
                 last[end], sizes[end] = piece, end - at
@@ -192,7 +194,7 @@ def decode_texts(vocabulary: Vocabulary, pieces: np.ndarray, offsets: np.ndarray
 def _encoding(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
             texts = pc.fill_null(block.column("text"), "")
             pieces, offsets = encode_texts(encoder, texts)
             again = decode_texts(vocabulary, pieces, offsets)
