@@ -8,6 +8,9 @@ separates it from the rest.
 
 Kernels and regression are linear in the n-grams that are present, so they
 fold into one matrix. Texts are scored by products with it, in batches.
+
+A long text has nearly every n-gram somewhere, in any language. So texts are
+cut into pieces of a few KB, and a text's values are the mean of its pieces'.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ LANDMARKS = 100
 RIDGE = 1e-2
 SNIPPET = 60
 ROWS = 256
+PIECE = 4096
 UNKNOWN = "und"
 
 
@@ -43,20 +47,37 @@ class Model(NamedTuple):
     offsets: np.ndarray
 
 
-def gram_presence(texts: pa.Array) -> np.ndarray:
-    """A row per text with 1 in the bucket of every n-gram that occurs in it; bucket 0 is unused."""
+def gram_presence(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts in equal pieces of up to ``PIECE`` bytes, some at a time: each one's text, and a row of n-grams.
+
+    A row has 1 in the bucket of every n-gram that starts in the piece; bucket 0 is unused.
+    """
     data, starts = utf8_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
-    present = np.zeros((len(texts), 1 << GRAM_BITS), np.float32)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int64) << GRAM_BITS, np.diff(starts))
-    code = np.zeros(len(data), np.uint64)
+    sizes = np.diff(starts)
+    many = np.maximum(1, -(-sizes // PIECE))
+    owner = np.repeat(np.arange(len(sizes)), many)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many)
+    cuts = np.append(starts[owner] + sizes[owner] * place // many[owner], starts[-1])
+    for at in range(0, len(owner), ROWS):
+        own = owner[at : at + ROWS]
+        yield own, _presence(data, cuts[at : at + len(own) + 1], starts[own + 1])
+
+
+def _presence(data: np.ndarray, cuts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A row for each piece between ``cuts``; its n-grams may reach into the next piece, up to the text's end."""
+    present = np.zeros((len(ends), 1 << GRAM_BITS), np.float32)
+    sizes = np.diff(cuts)
+    row = np.repeat(np.arange(len(ends), dtype=np.int64) << GRAM_BITS, sizes)
+    left = np.repeat(ends, sizes) - np.arange(cuts[0], cuts[-1])
+    held = data[cuts[0] : cuts[-1] + LONGEST_GRAM - 1]
+    code = np.zeros(len(held), np.uint64)
     for n in range(1, LONGEST_GRAM + 1):
-        if len(data) < n:
+        if len(held) < n:
             break
-        code = code[: len(data) - n + 1] * np.uint64(257) + data[n - 1 :] + np.uint64(1)
-        bucket = (mix64(code) >> np.uint64(64 - GRAM_BITS)).astype(np.int64)
-        for back in range(1, n):  # n-grams that reach into the next text
-            bucket[np.minimum(np.maximum(starts[1:-1] - back, 0), len(bucket) - 1)] = 0
-        present.reshape(-1)[owner[: len(bucket)] + bucket] = 1
+        code = code[: len(held) - n + 1] * np.uint64(257) + held[n - 1 :] + np.uint64(1)
+        bucket = (mix64(code[: len(row)]) >> np.uint64(64 - GRAM_BITS)).astype(np.int64)
+        bucket[left[: len(bucket)] < n] = 0
+        present.reshape(-1)[row[: len(bucket)] + bucket] = 1
     present[:, 0] = 0
     return present
 
@@ -66,6 +87,16 @@ def _scaled(present: np.ndarray) -> np.ndarray:
     return present
 
 
+def _means(texts: pa.Array, width: int, of_pieces: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Per text the mean of the ``width`` values that ``of_pieces`` gives for its pieces' scaled rows."""
+    total, many = np.zeros((len(texts), width), np.float32), np.zeros((len(texts), 1), np.float32)
+    for own, present in gram_presence(texts):
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        total[own[first]] += np.add.reduceat(of_pieces(_scaled(present)), first, axis=0)
+        many[own[first], 0] += np.diff(first, append=len(own))
+    return total / many
+
+
 def _snippets(texts: pa.Array, draws: np.random.Generator) -> pa.Array:
     """A short piece of each text, so that short texts are learned too."""
     cut = []
@@ -82,12 +113,11 @@ def fit(texts: pa.Array, languages: list[str], seed: int = 0) -> Model:
     own = np.array([names.index(x) for x in languages] * 2)
     every = pa.concat_arrays([texts.cast(pa.string()), _snippets(texts, draws)])
     chosen = np.concatenate([draws.permutation(np.flatnonzero(own == k))[:LANDMARKS] for k in range(len(names))])
-    landmarks = _scaled(gram_presence(every.take(pa.array(chosen))))
+    landmarks = _means(every.take(pa.array(chosen)), 1 << GRAM_BITS, lambda rows: rows)
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     large = values > values.max() * 1e-6
     whiten = vectors[:, large] / np.sqrt(values[large])
-    kernels = [_scaled(gram_presence(every.slice(at, ROWS))) @ landmarks.T for at in range(0, len(every), ROWS)]
-    features = np.concatenate(kernels) @ whiten
+    features = _means(every, len(landmarks), lambda rows: rows @ landmarks.T) @ whiten
     middle, target = features.mean(axis=0), np.eye(len(names))[own]
     centred = features - middle
     slopes = np.linalg.solve(
@@ -98,15 +128,11 @@ def fit(texts: pa.Array, languages: list[str], seed: int = 0) -> Model:
 
 def identify(model: Model, texts: pa.Array) -> tuple[list[str], np.ndarray]:
     """The likeliest language of each text and its share among all; without a letter: unknown and 0."""
-    best, shares = [], []
-    for at in range(0, len(texts), ROWS):
-        values = _scaled(gram_presence(texts.slice(at, ROWS))) @ model.weights + model.offsets
-        odds = np.exp(10 * (values - values.max(axis=1, keepdims=True)))
-        best.append(values.argmax(axis=1))
-        shares.append(1 / odds.sum(axis=1))
+    values = _means(texts, len(model.languages), lambda rows: rows @ model.weights) + model.offsets
+    shares = 1 / np.exp(10 * (values - values.max(axis=1, keepdims=True))).sum(axis=1)
     lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-    names = np.array(model.languages, object)[np.concatenate(best)]
-    return np.where(lettered, names, UNKNOWN).tolist(), np.where(lettered, np.concatenate(shares), 0.0)
+    names = np.array(model.languages, object)[values.argmax(axis=1)]
+    return np.where(lettered, names, UNKNOWN).tolist(), np.where(lettered, shares, 0.0)
 
 
 def _identifier(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -30,6 +30,15 @@ def test_languages_of_held_out_documents(spark, folder):
     assert out.count() == known.count() and right >= 0.98 * total > 200
 
 
+def test_languages_of_book_length_texts(spark, folder):
+    rows = spark.read.parquet(f"{folder}/documents.parquet").select("lang", "text").collect()
+    model = language.fit(pa.array([r.text for r in rows[::3]]), [r.lang for r in rows[::3]])
+    books = {lang: "\n".join(r.text for r in rows if r.lang == lang) for lang in model.languages}
+    found, shares = language.identify(model, pa.array(books.values()))
+    assert found == list(books) and min(map(len, books.values())) > 100_000
+    assert min(shares) > 0.95
+
+
 def test_quality_of_held_out_documents(spark, folder):
     rows = held_out(spark, folder, jobs.quality_scores(spark, folder), "quality")
     assert np.mean([r.predicted == r.quality for r in rows]) >= 0.95
