@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from bazaar.llm import exact_dedup, language, mixing, near_dedup, pieces
 from bazaar.session import run_folder
 
-#: A text whose best language has a smaller share than this is in no language that is known.
-LEAST_SHARE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a letter, or in no language of the corpus, go."""
-    found = language.identify_languages(docs, language.train_languages(docs), lang="__lang_pred", score="__score")
-    known = (F.col("__lang_pred") != language.UNKNOWN) & (F.col("__score") >= LEAST_SHARE)
+    """Documents without a letter, or clearly in no language of the corpus, go; those in doubt stay."""
+    model = language.train_languages(docs)
+    found = language.identify_languages(docs, model, lang="__lang_pred", score="__score", known="__known")
+    known = (F.col("__lang_pred") != language.UNKNOWN) & F.col("__known")
     return found.where(known).select(*docs.columns)
 
 

@@ -34,11 +34,22 @@ def test_languages_of_book_length_texts(spark, folder):
     rows = spark.read.parquet(f"{folder}/documents.parquet").select("lang", "text").collect()
     model = language.fit(pa.array([r.text for r in rows[::3]]), [r.lang for r in rows[::3]])
     books = {lang: "\n".join(r.text for r in rows if r.lang == lang) for lang in model.languages}
-    found, shares = language.identify(model, pa.array(books.values()))
+    found, shares, _ = language.identify(model, pa.array(books.values()))
     assert found == list(books) and min(map(len, books.values())) > 100_000
     assert min(shares) > 0.95
 
 
+def test_only_clearly_foreign_texts_are_in_no_known_language(spark, folder):
+    rows = spark.read.parquet(f"{folder}/documents.parquet").select("lang", "text").collect()
+    foreign = "Это предложение написано на русском языке и не похоже на другие."
+    for languages in (["en"], ["de", "en", "es", "fr"]):
+        own = [r for r in rows if r.lang in languages]
+        model = language.fit(pa.array([r.text for r in own[::2]]), [r.lang for r in own[::2]])
+        clean = ["ok", "\n".join(r.text for r in own if r.lang == "en"), *(r.text for r in own)]
+        assert language.identify(model, pa.array(clean))[2].all()
+        assert not language.identify(model, pa.array([foreign, foreign * 200]))[2].any()
+
+
 def test_quality_of_held_out_documents(spark, folder):
     rows = held_out(spark, folder, jobs.quality_scores(spark, folder), "quality")
     assert np.mean([r.predicted == r.quality for r in rows]) >= 0.95
