@@ -37,8 +37,10 @@ NAMES = 60
 MEASURES = 19
 UNLIKELY = -2.5
 
-SILENT = {"script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "select", "textarea"}
+SILENT = {"script", "style", "title", "template", "noscript", "svg", "iframe", "object", "select", "textarea"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: What a head may hold. Anything else ends it, because HTML lets its end tag be left out.
+IN_HEAD = {"html", "head", "title", "meta", "link", "base", "script", "style", "template", "noscript"}
 BLOCKS = (
     "body div section article main header footer nav aside p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr pre "
     "blockquote figure figcaption form fieldset address details summary button label"
@@ -61,6 +63,7 @@ class Page(HTMLParser):
         self.link_chars: Counter[int] = Counter()
         self.open: list[tuple[str, int]] = [("body", 0)]
         self.block = self.silent = self.links = 0
+        self.head = False
         self.feed(html)
         self.close()
         while self.open:
@@ -72,6 +75,8 @@ class Page(HTMLParser):
         self.block += 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if not self.silent:
+            self.head = tag == "head" or (self.head and tag in IN_HEAD)
         if tag in SILENT:
             self.silent += 1
         elif tag == "br":
@@ -104,6 +109,8 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in SILENT:
             self.silent = max(0, self.silent - 1)
+        elif tag == "head":
+            self.head = False
         elif tag == "a":
             self.links = 0
         elif any(tag == t for t, _ in self.open[1:]):
@@ -112,7 +119,7 @@ class Page(HTMLParser):
             self._close_last()
 
     def handle_data(self, data: str) -> None:
-        if not self.silent:
+        if not self.silent and not self.head:
             element = self.open[-1][1]
             self.texts.append((element, self.block, data))
             if self.links:

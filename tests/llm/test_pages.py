@@ -91,3 +91,9 @@ def test_main_text_of_hand_made_pages(spark):
     assert sorted(r.n_chars for r in out) == [0, 0, 0, 0, 34]
     assert {r.text for r in out} == {"", "Title\n\nOne & two three four.\n\nLast"}
     assert main_text.extract_main_text(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("end", ["</head><body>", "<body>", ""])
+def test_a_head_may_lack_its_end_tag(end):
+    html = f"<html><head><title>Name</title><meta charset=utf-8>\n<style>p{{}}</style>{end}<article><h1>Title</h1><p>One two three.</p></article>"
+    assert main_text.main_texts(main_text.fitted_model(), [html]) == ["Title\n\nOne two three."]
