@@ -56,7 +56,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 75 % of their five-word shingles, and which one stays."""
-    return near_dedup.near_copies(_table(spark, folder, "documents")).drop("key")
+    return near_dedup.near_copies(_table(spark, folder, "documents")).drop("key", "first")
 
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -216,13 +216,15 @@ def _class_groups(documents: DataFrame, classes: DataFrame, doc_id: str, text: s
 
 
 def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept, key``: one row per document.
+    """``doc_id, n_shingles, component_id, kept, key, first``: one row per document.
 
     Documents are linked when the intersection of their sets has at least
     75 % of the size of the union. ``component_id`` is the smallest id in the
     group, and that document is kept. A text that is null or has no word is
     linked with nothing. Rows that repeat an id count as one document, and a
-    null id never gives its name to a group that has another.
+    null id never gives its name to a group that has another. ``first`` is the
+    ``key`` of one document of the group, also where several share the smallest
+    id or none has an id.
     """
     shared_folder(documents.sparkSession)
     rows = documents.select(F.col(doc_id).alias("doc_id"), _document_key(doc_id, text).alias("key"), F.col(text).alias("text"))
@@ -238,7 +240,8 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     classes = keep_first(filled, ["same"], [F.col("key")]).withColumn("node", F.monotonically_increasing_id()).checkpoint()
     groups = _class_groups(documents, classes, doc_id, text)
 
-    least = filled.groupBy("same").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    least = filled.groupBy("same").agg(F.min(place).alias("least"), F.count(F.lit(1)).alias("copies"))
     named = (
         classes.select("same", "node").join(least, "same").join(groups, "node", "left")
         .where("copies > 1 or component_id is not null")
@@ -246,15 +249,18 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
         .checkpoint()
     )
     names = named.groupBy("component").agg(F.min("least").alias("name"))
-    of_class = named.join(names, "component").select("same", "name", F.lit(True).alias("grouped")).checkpoint()
+    of_class = named.join(names, "component").select(
+        "same", F.col("name.doc_id").alias("name"), F.col("name.key").alias("first"), F.lit(True).alias("grouped")
+    ).checkpoint()
     component = F.when(F.col("grouped"), F.col("name")).otherwise(F.col("doc_id"))
     return sketches.drop("bands").join(of_class, "same", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "key"
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "key",
+        F.coalesce("first", "key").alias("first"),
     )
 
 
 def drop_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with one document of each group, as ``near_copies`` keeps them; all columns stay."""
-    dropped = near_copies(documents, doc_id, text).where(~F.col("kept")).select(F.col("key").alias("__key")).distinct().checkpoint()
+    """``documents`` with one document of each group, the ``first`` of ``near_copies``; all columns stay."""
+    dropped = near_copies(documents, doc_id, text).where("key <> first").select(F.col("key").alias("__key")).distinct().checkpoint()
     keyed = documents.withColumn("__key", _document_key(doc_id, text))
     return keyed.join(_if_small(dropped), "__key", "left_anti").select(*documents.columns)

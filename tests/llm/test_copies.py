@@ -124,6 +124,15 @@ def test_near_copies_of_odd_tables(spark):
     assert near_dedup.near_copies(rows.limit(0)).count() == 0
 
 
+def test_one_near_copy_stays_where_ids_are_shared_or_missing(spark):
+    shared, unnamed = ([" ".join(f"{own}{k}" for k in range(60)) + f" end{i}" for i in range(n)] for own, n in (("a", 4), ("b", 3)))
+    rows = [(4, t) for t in shared[:3]] + [(9, shared[3])] + [(None, t) for t in unnamed] + [(None, "alone"), (4, "other")]
+    assert len(set(rows)) == len(rows)
+    left = [r.text for r in near_dedup.drop_near_copies(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert len(left) == 4 and {"alone", "other"} < set(left)
+    assert len(set(left) & set(shared[:3])) == len(set(left) & set(unnamed)) == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.001"])
 def test_near_copies_of_documents(spark, folder):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "documents.parquet"))
