@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, language, main_text, mixing, near_dedup, neighbours, pieces, quality, toxicity, warc
+from bazaar.llm import (
+    alignment,
+    collocations,
+    exact_dedup,
+    fingerprints,
+    language,
+    main_text,
+    mixing,
+    near_dedup,
+    neighbours,
+    pieces,
+    quality,
+    toxicity,
+    warc,
+)
 from bazaar.llm.labelled import fold
 from bazaar.session import run_folder
 
@@ -82,3 +96,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors, by inner product, of every twentieth embedding."""
     return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary correspond in each document."""
+    return alignment.align_documents(_table(spark, folder, "documents"), alignment.load_tokenizers())
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document before and after its end is replaced, and how alike they are."""
+    return fingerprints.edit_report(_table(spark, folder, "documents"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
