@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,10 @@ from bazaar.llm.arrays import mix64, text_blocks, utf8_bytes, word_hashes
 from bazaar.session import shared_folder
 
 SHARDS = 3
+SHARD_BITS = 8
 FILTER_BITS = 27
-SLICE_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 NO_LANGUAGE = "und"
 
 WORD, SPACE, STOP = 0, 1, 2
@@ -97,7 +100,7 @@ def _phrase_hashes(phrases: Phrases, hashes: np.ndarray, seed: int) -> np.ndarra
 
 def _language_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray]]:
     """Language, its hash and bytes of its texts, each text ended by a line break."""
-    for block in text_blocks(batches, "text"):
+    for block in text_blocks(batches, "text", BLOCK_BYTES):
         languages = block.column("lang").dictionary_encode()
         for code, name in enumerate(languages.dictionary.to_pylist()):
             texts = block.column("text").filter(pc.equal(languages.indices, code))
@@ -107,14 +110,17 @@ def _language_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, i
                 yield name, seed, part
 
 
-def _mining(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _mining(longest: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts per phrase and shard, under a key whose last bits are the shard and whose others are the phrase's hash."""
+
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = np.uint64(TaskContext.get().partitionId() % shards)
         for _, seed, data in _language_slices(batches):
             words, found = count_phrases(data, longest)
             hashes = word_hashes(words)
             for phrases in found:
-                keys = _phrase_hashes(phrases, hashes, seed).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(phrases.counts, pa.int64())], ["key", "times"])
+                keys = _phrase_hashes(phrases, hashes, seed) >> np.uint64(SHARD_BITS) << np.uint64(SHARD_BITS) | shard
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(phrases.counts, pa.int64())], ["key", "times"])
 
     return mine
 
@@ -156,10 +162,10 @@ def frequent_phrases(
     A row with null ``phrase`` and size 0 holds the number of all words.
     """
     rows = documents.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
-    local = rows.mapInArrow(_mining(longest), "key long, times long")
-    shard = (F.spark_partition_id() % shards).alias("shard")
+    if not 0 < shards <= 1 << SHARD_BITS:
+        raise ValueError(f"shards must be from 1 to {1 << SHARD_BITS}")
     share = -(-least // shards)
-    mined = local.groupBy(shard, "key").agg(F.sum("times").alias("times")).where(F.col("times") >= share)
+    mined = rows.mapInArrow(_mining(longest, shards), "key long, times long").groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= share)
     counted = rows.mapInArrow(_counting(longest, _as_bitmap(mined)), "lang string, phrase string, size int, times long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times")).where((F.col("times") >= least) | (F.col("size") == 0))
 
