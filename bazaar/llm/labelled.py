@@ -30,15 +30,17 @@ def labelled_sample(labels: DataFrame, doc_id: str, label: str, per_label: int)
     share = F.lit(0.0)
     for value, count in counts:
         share = F.when(F.col("label") == F.lit(value), per_label / count).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / F.lit(1_000_003.0) < share)
+    return rows.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0**53) < share)
 
 
 def sample_texts(documents: DataFrame, sample: DataFrame, doc_id: str, text: str, longest: int = LONGEST) -> pa.Table:
     """``doc_id, text, label`` of the sampled ids, in id order, on the driver.
 
-    ``sample`` is bounded by its size per label, and texts of more than
-    ``longest`` characters are not learned from, which bounds the bytes.
+    ``sample`` is bounded by its size per label. A longer text is learned from
+    by a piece of ``longest`` characters somewhere in it, which bounds the bytes.
     """
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = rows.where(F.length("text") <= longest).join(F.broadcast(sample), "doc_id")
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(F.col(text).isNotNull())
+    room = F.greatest(F.length("text") - longest, F.lit(0)) + 1
+    piece = F.substring("text", (F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(longest))
+    found = rows.join(F.broadcast(sample), "doc_id").withColumn("text", piece)
     return found.select("doc_id", "text", "label").toArrow().combine_chunks().sort_by([("doc_id", "ascending"), ("text", "ascending")])

@@ -62,7 +62,9 @@ class Page(HTMLParser):
         self.texts: list[tuple[int, int, str]] = []
         self.link_chars: Counter[int] = Counter()
         self.open: list[tuple[str, int]] = [("body", 0)]
-        self.block = self.silent = self.links = 0
+        self.held: Counter[str] = Counter()
+        self.silent: list[str] = []
+        self.block = self.links = 0
         self.head = False
         self.feed(html)
         self.close()
@@ -70,15 +72,18 @@ class Page(HTMLParser):
             self._close_last()
 
     def _close_last(self) -> None:
-        _, element = self.open.pop()
+        tag, element = self.open.pop()
+        self.held[tag] -= 1
         self.ends[element] = len(self.tags)
         self.block += 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in TAG and set(self.silent) == {"svg"}:
+            self.silent.clear()  # a block element ends a drawing without an end tag
         if not self.silent:
             self.head = tag == "head" or (self.head and tag in IN_HEAD)
         if tag in SILENT:
-            self.silent += 1
+            self.silent.append(tag)
         elif tag == "br":
             self.handle_data(" ")
         elif tag == "a":
@@ -87,7 +92,7 @@ class Page(HTMLParser):
             self.handle_data(" ")
         elif tag in TAG and tag != "body":
             closed = CLOSES.get(tag, ())
-            for k in range(len(self.open) - 1, 0, -1):
+            for k in range(len(self.open) - 1, 0, -1) if any(self.held[t] for t in closed) else ():
                 if self.open[k][0] in closed:
                     while len(self.open) > k:
                         self._close_last()
@@ -95,6 +100,7 @@ class Page(HTMLParser):
                 if tag in ("li", "dt", "dd", "tr") and self.open[k][0] in HOLDS_ITEMS:
                     break
             self.open.append((tag, len(self.tags)))
+            self.held[tag] += 1
             self.parents.append(self.open[-2][1])
             self.tags.append(TAG[tag])
             self.ends.append(0)
@@ -108,12 +114,13 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in SILENT:
-            self.silent = max(0, self.silent - 1)
+            if tag in self.silent:
+                self.silent.remove(tag)
         elif tag == "head":
             self.head = False
         elif tag == "a":
             self.links = 0
-        elif any(tag == t for t, _ in self.open[1:]):
+        elif self.held[tag] > 0:
             while self.open[-1][0] != tag:
                 self._close_last()
             self._close_last()

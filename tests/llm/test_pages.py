@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+import time
 from base64 import b32encode
 
 import pytest
@@ -97,3 +98,15 @@ def test_main_text_of_hand_made_pages(spark):
 def test_a_head_may_lack_its_end_tag(end):
     html = f"<html><head><title>Name</title><meta charset=utf-8>\n<style>p{{}}</style>{end}<article><h1>Title</h1><p>One two three.</p></article>"
     assert main_text.main_texts(main_text.fitted_model(), [html]) == ["Title\n\nOne two three."]
+
+
+def test_text_after_a_drawing_without_an_end_tag_stays():
+    page = main_text.Page("<body><article><p>One.</p><svg><path d='M0'><title>icon</title><p>Two.</p><div>Three.</div></article>")
+    assert "".join(t for _, _, t in page.texts) == "One.Two.Three."
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    start = time.process_time()
+    page = main_text.Page("<div>" * 16_000 + "deep" + "</div>" * 16_000)
+    assert time.process_time() - start < 1
+    assert len(page.tags) == 16_001
