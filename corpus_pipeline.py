@@ -14,11 +14,13 @@ from bazaar.session import run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a letter, or clearly in no language of the corpus, go; those in doubt stay."""
+    """Documents without a letter, or clearly in no language of the corpus, go; those in doubt stay.
+
+    Where no document has a language, only those without a letter go.
+    """
     model = language.train_languages(docs)
     found = language.identify_languages(docs, model, lang="__lang_pred", score="__score", known="__known")
-    known = (F.col("__lang_pred") != language.UNKNOWN) & F.col("__known")
-    return found.where(known).select(*docs.columns)
+    return found.where("__known").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
