@@ -44,6 +44,11 @@ def net_amount(gross: Column, discount: Column, tax: Column) -> Column:
     return (gross.try_cast(AMOUNT) - discount.try_cast("decimal(20,0)") + tax.try_cast(AMOUNT)).try_cast(AMOUNT)
 
 
+def currency_code(currency: Column) -> Column:
+    """The currency without padding, in upper case."""
+    return F.upper(F.trim(currency))
+
+
 def rate_for(currency: Column, rates: Mapping[str, str] | None = None) -> Column:
     """Rate for a trimmed, upper-cased currency code; NULL for unknown or NULL codes.
 
@@ -54,7 +59,7 @@ def rate_for(currency: Column, rates: Mapping[str, str] | None = None) -> Column
     table = F.create_map(
         *[x for code, rate in rates.items() for x in (F.lit(code), F.lit(rate).cast(RATE))]
     )
-    return F.try_element_at(table, F.upper(F.trim(currency)))
+    return F.try_element_at(table, currency_code(currency))
 
 
 def convert_currency(net: Column, rate: Column) -> Column:

@@ -60,9 +60,9 @@ def _round_floats(row):
     return tuple(round(x, 6) if isinstance(x, float) else x for x in row)
 
 
-def assert_same_rows(spark_df, base: str, sql: str) -> None:
+def assert_same_rows(spark_df, base: str, sql: str, tables=FEEDS) -> None:
     """Spark rows equal DuckDB rows: same columns, same multiset of values."""
-    cols, expected = duckdb_rows(base, sql)
+    cols, expected = duckdb_rows(base, sql, tables)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     want = [tuple(_norm(v) for v in r) for r in expected]
