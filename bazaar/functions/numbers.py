@@ -13,9 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact decimal types for money arithmetic; doubles would round 7% of 100 up to 8.
-# An amount times a percentage fills the 38 digits that a decimal can have.
-AMOUNT = "decimal(24,8)"
-PERCENT = "decimal(13,8)"
+# An amount times a quantity or a rate fills the 38 digits that a decimal can have.
+AMOUNT = "decimal(27,8)"
 RATE = "decimal(10,4)"
 
 INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"

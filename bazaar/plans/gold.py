@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions import dates, lookups, money, numbers
+from bazaar.functions import dates, lookups, money
 from bazaar.plans import silver
 
 NOT_AVAILABLE = "Not Available"
@@ -35,7 +35,7 @@ def fact_order_items(silver_items: DataFrame, rates: dict | None = None, keep: S
     carried through after the fact's own.
     """
     rate = money.rate_for(F.col("unit_price_currency"), rates)
-    gross = money.gross_amount(F.col("quantity"), F.col("unit_price").try_cast(numbers.AMOUNT))
+    gross = money.gross_amount(F.col("quantity"), F.col("unit_price"))
     discount = money.discount_amount(gross, F.col("discount_pct"))
     net = money.net_amount(gross, discount, F.col("tax_amount"))
     inr = money.convert_currency(net, rate)
