@@ -123,13 +123,21 @@ def exact_copies(
 
 
 def drop_exact_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with one row per distinct text, as ``exact_copies`` keeps them; all columns stay."""
-    kept = exact_copies(documents, doc_id, text).where("kept").select(
-        F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest")
+    """``documents`` with one row per distinct text, as ``exact_copies`` keeps them; all columns stay.
+
+    Only what goes is looked up, so texts stay where they are as long as that
+    list is small enough for Spark to broadcast.
+    """
+    copies = exact_copies(documents, doc_id, text).where("group_size > 1")
+    listed = (
+        copies.groupBy(F.col("doc_id").alias("__own"), F.col("text_sha256").alias("__text"))
+        .agg(F.max("kept").alias("__kept"), F.count(F.lit(1)).alias("__rows"))
+        .where("not __kept or __rows > 1")
+        .checkpoint()
     )
-    marked = documents.withColumns({
-        "__id": F.col(doc_id), "__digest": F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)
-    })
-    one_each = keep_first(marked, ["__id", "__digest"], [F.lit(0)])
-    same = one_each["__id"].eqNullSafe(kept["__id"]) & (one_each["__digest"] == kept["__digest"])
-    return one_each.join(kept, same, "left_semi").select(*documents.columns)
+    digest = F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)
+    marked = documents.withColumns({"__id": F.col(doc_id), "__digest": digest})
+    found = marked.join(listed, F.col("__id").eqNullSafe(F.col("__own")) & (F.col("__digest") == F.col("__text")), "left")
+    alone = found.where("__kept is null").select(*documents.columns)
+    # Rows that repeat the id and text of a kept one: one of each stays.
+    return alone.unionAll(keep_first(found.where("__kept"), ["__id", "__digest"], [F.lit(0)]).select(*documents.columns))
