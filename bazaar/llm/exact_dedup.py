@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from bazaar.llm.arrays import text_blocks, utf8_bytes
 from bazaar.operators.dedupe import keep_first
-from bazaar.session import shared_folder
+from bazaar.session import run_folder, shared_folder
 
 SHORTEST = 256
 MEAN_BITS = 11
@@ -129,15 +129,19 @@ def drop_exact_copies(documents: DataFrame, doc_id: str = "doc_id", text: str =
     list is small enough for Spark to broadcast.
     """
     copies = exact_copies(documents, doc_id, text).where("group_size > 1")
-    listed = (
-        copies.groupBy(F.col("doc_id").alias("__own"), F.col("text_sha256").alias("__text"))
+    path = run_folder(documents.sparkSession, "exact_copies")
+    (
+        copies.groupBy(F.col("doc_id").alias("__own"), F.unhex("text_sha256").alias("__text"))
         .agg(F.max("kept").alias("__kept"), F.count(F.lit(1)).alias("__rows"))
         .where("not __kept or __rows > 1")
-        .checkpoint()
+        .write.parquet(path)
     )
-    digest = F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)
+    listed = documents.sparkSession.read.parquet(path)  # a stored table, whose size Spark knows before it plans the join
+    digest = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256))
     marked = documents.withColumns({"__id": F.col(doc_id), "__digest": digest})
     found = marked.join(listed, F.col("__id").eqNullSafe(F.col("__own")) & (F.col("__digest") == F.col("__text")), "left")
     alone = found.where("__kept is null").select(*documents.columns)
+    if listed.where("__kept").isEmpty():
+        return alone
     # Rows that repeat the id and text of a kept one: one of each stays.
     return alone.unionAll(keep_first(found.where("__kept"), ["__id", "__digest"], [F.lit(0)]).select(*documents.columns))
