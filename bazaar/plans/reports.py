@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions import dates
+from bazaar.operators.ranking import global_position
 
 NET = "net_amount_inr"
 
@@ -222,8 +223,8 @@ def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Per product: lines, units, INR net sales, distinct buyers, returned lines, first and last sale,
     and its sales rank within its category.
 
-    The per-product aggregate runs before the category join, and the
-    rank is a window per category over one row per product.
+    The per-product aggregate runs before the category join. Ranks come from
+    positions in one order of all products, so no task sorts a whole category.
     """
     per_product = fact.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("line_count"),
@@ -235,8 +236,11 @@ def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
         F.max("transaction_date").alias("last_sale_date"),
     )
     named = per_product.join(one_per_key(dim_products, "product_id", "category_name"), "product_id", "left")
-    rank = F.rank().over(Window.partitionBy("category_name").orderBy(F.col(NET).desc_nulls_last()))
-    return named.select(
+    placed = global_position(named, [F.col("category_name").asc_nulls_last(), F.col(NET).desc_nulls_last(), F.col("product_id")])
+    starts = placed.groupBy(F.col("category_name").alias("__name")).agg(F.min("position").alias("__start"))
+    first_equal = F.min("position").over(Window.partitionBy("category_name", NET))
+    ranked = placed.withColumn("__first", first_equal).join(starts, F.col("category_name").eqNullSafe(F.col("__name")))
+    return ranked.select(
         "product_id", "category_name", "line_count", "units", NET, "buyers", "return_lines",
-        "first_sale_date", "last_sale_date", rank.cast("int").alias("category_rank"),
+        "first_sale_date", "last_sale_date", (F.col("__first") - F.col("__start") + 1).cast("int").alias("category_rank"),
     )

@@ -73,12 +73,25 @@ def test_a_merge_that_stops_before_its_ledger_entry_changes_nothing(spark):
     assert merger.fact().count() == 0
     merger.merge(lines(spark, [("f1", 1, "A", "1", "1")]))
     # The versions of a second batch are written, but the job stops before it publishes them.
-    merger._latest(merger._typed(lines(spark, [("f2", 2, "A", "1", "9")]))).write.parquet(f"{path}/versions/stopped")
+    merger._latest(loads.priced_versions(lines(spark, [("f2", 2, "A", "1", "9")]))).write.parquet(f"{path}/versions/stopped")
     assert [r.quantity for r in merger.fact().collect()] == [1]
     merger.merge(lines(spark, [("f2", 2, "A", "1", "9")]))
     assert [r.quantity for r in merger.fact().collect()] == [9]
 
 
+def test_a_compacted_fact_is_read_as_it_lies(spark):
+    merger = loads.FactMerger(spark, run_folder(spark, "merge") + "/fact")
+    merger.merge(lines(spark, [("f1", 1, "A", "1", "1"), ("f1", 1, "B", "1", "1")]))
+    merger.merge(lines(spark, [("f2", 2, "A", "1", "2")]))
+    merger.compact()
+    fact = merger.fact()
+    assert "Exchange" not in fact._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.transaction_id, r.quantity) for r in fact.collect()) == [("A", 2), ("B", 1)]
+    entries = merger._merges().count()
+    merger.compact()  # nothing was merged since
+    assert merger._merges().count() == entries
+
+
 def test_versions_follow_exports(spark):
     jan, feb, mar, apr = (date(2025, m, 1) for m in range(1, 5))
     rows = [("c1", "MH", jan), ("c1", "MH", feb), ("c1", "GJ", mar), ("c1", "MH", apr), ("c2", None, jan), ("c2", "KA", feb),
