@@ -7,7 +7,6 @@ written as Parquet and read again as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bazaar.llm import exact_dedup, language, mixing, near_dedup, pieces
 from bazaar.session import run_folder
