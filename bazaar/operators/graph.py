@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from bazaar.session import shared_folder
 
 
-#: Edge tables up to this size are worked on in one task, which spares each round its shuffles.
-FEW_EDGES = 500_000
-
-
 def _with_least(edges: DataFrame) -> DataFrame:
     """Add ``least``, the smallest neighbour of node ``a``."""
     return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
@@ -55,8 +51,6 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         before, state = state, edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
-        if state[0] <= FEW_EDGES:
-            edges = edges.coalesce(1)
         edges = _link_smaller(_link_larger(edges)).checkpoint()
     least = edges.select(F.col("b").alias("node"), F.col("b").alias("component_id")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component_id")).union(least)

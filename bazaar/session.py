@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,3 +58,10 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/bazaar/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """``table`` written to a fresh folder and read back, so that Spark knows its size when it plans a join with it."""
+    path = run_folder(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
