@@ -18,13 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.operators.ranking import global_position
-from bazaar.session import shared_folder
+from bazaar.session import shared_folder, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 CAP = 3
 SEEDS = 32
-SMALL_TABLE_ROWS = 100_000
 
 
 def measured(documents: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
@@ -62,10 +61,9 @@ def _drawn(seed: Column | int) -> Column:
 
 
 def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Look up each row's source; a small table is broadcast, and adaptive execution splits hot sources of a large one."""
-    few = sources.count() <= SMALL_TABLE_ROWS
+    """Look up each row's source in a stored table; where that is too large to broadcast, adaptive execution splits hot sources."""
     right = sources.withColumnRenamed("source", "__name")
-    return rows.join(F.broadcast(right) if few else right, F.col("__source").eqNullSafe(F.col("__name"))).drop("__name")
+    return rows.join(right, F.col("__source").eqNullSafe(F.col("__name"))).drop("__name")
 
 
 def source_rates(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, cap: int = CAP, seeds: int = SEEDS) -> DataFrame:
@@ -78,7 +76,7 @@ def source_rates(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, cap: int =
     turn = (F.col("position") % len(weights) + 1).cast("int")
     weighed = placed.select("source", "source_size", F.element_at(F.array(*map(F.lit, weights)), turn).alias("weight"))
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(cap)))).otherwise(0.0)
-    targets = with_targets(weighed.checkpoint(), cap).withColumn("rate", rate)
+    targets = stored(with_targets(weighed.checkpoint(), cap).withColumn("rate", rate), "source_targets")
 
     fraction = F.col("rate") - F.floor("rate")
     sums = _join_sources(sizes, targets).groupBy("__source").agg(
@@ -86,11 +84,8 @@ def source_rates(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, cap: int =
     )
     missing = F.col("target") - F.floor("rate") * F.col("source_size")
     nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"__sum{s}") - missing), F.lit(s).alias("seed")) for s in range(seeds)]))
-    return (
-        targets.join(sums, F.col("source").eqNullSafe(F.col("__source")))
-        .select("source", "source_size", "target", "rate", nearest["seed"].alias("seed"))
-        .checkpoint()
-    )
+    chosen = targets.join(sums, F.col("source").eqNullSafe(F.col("__source")))
+    return stored(chosen.select("source", "source_size", "target", "rate", nearest["seed"].alias("seed")), "source_rates")
 
 
 def with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:

@@ -32,14 +32,14 @@ from pyspark.sql import types as T
 from bazaar.llm.arrays import mix64, row_blocks, split_words, text_blocks, word_hashes
 from bazaar.operators.dedupe import keep_first
 from bazaar.operators.graph import connected_components
-from bazaar.session import shared_folder
+from bazaar.session import shared_folder, stored
 
 WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 64
 BAND_ROWS = 7
 BLOCK = 1000
-SMALL_TABLE_ROWS = 1_000_000
+BLOCK_SHINGLES = 2_000_000
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -105,12 +105,9 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _document_key(doc_id: str, text: str) -> Column:
-    return F.xxhash64(F.col(doc_id), F.col(text))
-
-
-def _if_small(table: DataFrame) -> DataFrame:
-    """A broadcast hint for a stored table of few rows; a larger one is joined by a shuffle."""
-    return F.broadcast(table) if table.count() <= SMALL_TABLE_ROWS else table
+    """128 bits that tell rows apart by id and text."""
+    name = F.col(doc_id).cast("string")
+    return F.unhex(F.md5(F.concat_ws("\n", F.length(name).cast("string"), name, F.col(text)).cast("binary")))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -174,13 +171,17 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _remaining_links(mixed: DataFrame, sets: DataFrame) -> DataFrame:
     """Compare the members of each mixed band that are outside its largest group with all members of other groups.
 
-    Both sides are dealt into blocks of about ``BLOCK`` rows, and every block
-    of one meets every block of the other. Only links leave a task.
+    Both sides are dealt into blocks of about ``BLOCK`` rows and at most about
+    ``BLOCK_SHINGLES`` shingles, and every block of one meets every block of
+    the other. Only links leave a task.
     """
     outside = F.col("component") != F.col("main")
-    sizes = mixed.groupBy("band").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("columns"), F.ceil(F.count_if(outside) / BLOCK).cast("int").alias("rows")
-    )
+
+    def blocks(chosen: Column) -> Column:
+        rows, shingles = F.count_if(chosen) / BLOCK, F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES
+        return F.ceil(F.greatest(rows, shingles)).cast("int")
+
+    sizes = mixed.groupBy("band").agg(blocks(F.lit(True)).alias("columns"), blocks(outside).alias("rows"))
     known = mixed.join(sizes, "band").join(sets, "node")
     own_row, own_column = F.pmod(F.xxhash64("node"), "rows").cast("int"), F.pmod(F.xxhash64("node"), "columns").cast("int")
     every = [F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("rows", "columns")]
@@ -198,8 +199,8 @@ def _class_groups(documents: DataFrame, classes: DataFrame, doc_id: str, text: s
     shared = held.groupBy("band").agg(F.count(F.lit(1)).alias("many"), F.min("node").alias("first")).where("many > 1")
     members = held.join(shared, "band").checkpoint()
 
-    wanted = classes.join(members.select("node").distinct(), "node", "left_semi").select("key", "node").checkpoint()
-    keyed = documents.select(_document_key(doc_id, text).alias("key"), F.col(text).alias("text")).join(_if_small(wanted), "key")
+    wanted = stored(classes.join(members.select("node").distinct(), "node", "left_semi").select("key", "node"), "candidate_texts")
+    keyed = documents.select(_document_key(doc_id, text).alias("key"), F.col(text).alias("text")).join(wanted, "key")
     schema = T.StructType([T.StructField("node", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
     sets = keep_first(keyed.select("node", "text").mapInArrow(_full_sets, schema), ["node"], [F.lit(0)]).checkpoint()
 
@@ -230,7 +231,7 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rows = documents.select(F.col(doc_id).alias("doc_id"), _document_key(doc_id, text).alias("key"), F.col(text).alias("text"))
     schema = T.StructType([
         T.StructField("doc_id", rows.schema["doc_id"].dataType),
-        T.StructField("key", T.LongType()),
+        T.StructField("key", T.BinaryType()),
         T.StructField("n_shingles", T.LongType()),
         T.StructField("same", T.BinaryType()),
         T.StructField("bands", T.ArrayType(T.LongType())),
@@ -261,6 +262,6 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 def drop_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with one document of each group, the ``first`` of ``near_copies``; all columns stay."""
-    dropped = near_copies(documents, doc_id, text).where("key <> first").select(F.col("key").alias("__key")).distinct().checkpoint()
+    dropped = near_copies(documents, doc_id, text).where("key <> first").select(F.col("key").alias("__key")).distinct()
     keyed = documents.withColumn("__key", _document_key(doc_id, text))
-    return keyed.join(_if_small(dropped), "__key", "left_anti").select(*documents.columns)
+    return keyed.join(stored(dropped, "near_copies"), "__key", "left_anti").select(*documents.columns)

@@ -136,6 +136,7 @@ class Encoder:
         """The ids of all words' pieces in a row, and how many each word has."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
+            self.apart.clear()
         self._learn(sorted(w for w in words if w not in self.known))
         found = [self.known[w] for w in words]
         return np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4

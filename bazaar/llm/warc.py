@@ -5,10 +5,11 @@ line that ends a record, so they reach any store and survive lost tasks. Of
 pages with equal payloads one is stored as a response; the others are revisit
 records that refer to it.
 
-Reading gives one run of captures per file, sorted by URL key and time. The
-runs are dealt out by ranges of the key, and each task merges its parts of
-all runs with a loser tree. The tasks' results in order are the capture
-history of every URL.
+Reading streams each archive through Spark's text source, one record at a
+time, and stores sorted runs of captures. The runs are dealt out by ranges of
+URL key and time, and each task merges its parts of all runs with a loser
+tree. There are as many ranges as it takes to keep each one small. The tasks'
+results in order are the capture history of every URL.
 """
 
 from __future__ import annotations
@@ -16,19 +17,23 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import count, groupby, islice
+from operator import itemgetter
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.session import shared_folder
+from bazaar.llm.arrays import row_blocks
+from bazaar.session import shared_folder, stored
 
 RECORD_END = "\r\n\r\n"
 PAGE_URN = "urn:page:"
 PAGES_PER_FILE = 10_000
-SMALL_TABLE_ROWS = 1_000_000
+RUN_CAPTURES = 10_000
+RANGE_CAPTURES = 200_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURES = (
     "page_id string, url string, url_key string, captured_at string, record_type string, refers_to string, "
@@ -60,10 +65,9 @@ def _records(pages: DataFrame, least_bytes: int) -> DataFrame:
     repeated = (
         known.where(F.col("size") >= least_bytes).groupBy(F.col("digest").alias("same"))
         .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("many"))
-        .where("many > 1").drop("many").checkpoint()
+        .where("many > 1").drop("many")
     )
-    few = repeated.count() <= SMALL_TABLE_ROWS  # else the join shuffles the pages
-    rows = known.join(F.broadcast(repeated) if few else repeated, (F.col("digest") == F.col("same")) & (F.col("size") >= least_bytes), "left")
+    rows = known.join(stored(repeated, "repeated_payloads"), (F.col("digest") == F.col("same")) & (F.col("size") >= least_bytes), "left")
     revisit = F.col("same").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), _lines(("Content-Type", F.lit("text/html; charset=utf-8")), ("Content-Length", F.col("size").cast("string"))), F.lit("\r\n"))
     length = F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size"))
@@ -116,27 +120,32 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.decode().lower(): value.strip().decode() for name, _, value in pairs}
 
 
-def unpacked(data: bytes) -> bytes:
-    """The archive's bytes: plain, compressed as a whole, or compressed record by record."""
-    parts = []
-    while data.startswith(b"\x1f\x8b"):
-        member = zlib.decompressobj(wbits=31)
-        parts.append(member.decompress(data))
-        data = member.unused_data
-    return b"".join(parts) or data
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of each record of one archive, given as what stands between its blank lines.
 
-
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record; blocks are taken by their stated length."""
-    at = 0
-    while at < len(data):
-        head = data.index(b"\r\n\r\n", at)
-        fields = _fields(data[at:head])
-        end = head + 4 + int(fields["content-length"])
-        if data[end : end + 4] != b"\r\n\r\n":
-            raise ValueError(f"the record at byte {at} doesn't end where its header says")
-        yield fields, data[head + 4 : end]
-        at = end + 4
+    Blocks are taken by their stated length, as a payload may hold blank lines
+    itself. No more than one record is held at a time.
+    """
+    blank = RECORD_END.encode()
+    fields, held, missing = None, [], 0
+    for piece in pieces:
+        if fields is not None:
+            held += [piece, blank]
+            missing -= len(piece) + len(blank)
+            if missing > 0:
+                continue
+            data = b"".join(held)
+            end = len(data) + missing
+            if data[end - len(blank) : end] != blank:
+                raise ValueError(f"the record {fields.get('warc-record-id')} doesn't end where its header says")
+            yield fields, data[: end - len(blank)]
+            # A block that ends in line ends shifts the blank line; the next header then came with it.
+            fields, held, piece = None, [], data[end : -len(blank)]
+        if piece:
+            fields = _fields(piece)
+            missing = int(fields["content-length"]) + len(blank)
+    if fields is not None:
+        raise ValueError(f"the record {fields.get('warc-record-id')} is cut short")
 
 
 def _page_of(fields: dict[str, str], name: str) -> str | None:
@@ -156,19 +165,28 @@ def _capture(fields: dict[str, str], block: bytes) -> dict[str, object]:
 
 
 def _order(capture: dict[str, object]) -> tuple[object, ...]:
-    return capture["url_key"], capture["captured_at"], capture["page_id"] or ""
+    return capture["url_key"], capture["captured_at"], capture["page_id"] or "", capture["run"]
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lines_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
-        for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-            run = zlib.crc32(path.as_py().encode())
-            captures = sorted((_capture(*record) for record in parse_records(unpacked(content.as_py()))), key=_order)
-            if captures:
-                yield pa.RecordBatch.from_pylist([c | {"run": run} for c in captures], ROW_TYPES)
+        for path, piece in zip(batch.column("path"), batch.column("value"), strict=True):
+            yield path.as_py(), piece.as_py()
 
 
-def merge_runs(runs: list[list[dict[str, object]]]) -> Iterator[dict[str, object]]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted runs of at most ``RUN_CAPTURES`` captures; files follow each other whole."""
+    for path, lines in groupby(_lines_by_file(batches), key=itemgetter(0)):
+        captures = (_capture(*record) for record in parse_records(piece for _, piece in lines))
+        for number in count():
+            name = zlib.crc32(path.encode()) << 24 | number
+            run = [c | {"run": name} for c in islice(captures, RUN_CAPTURES)]
+            if not run:
+                break
+            yield pa.RecordBatch.from_pylist(sorted(run, key=_order), ROW_TYPES)
+
+
+def merge_runs(runs: list[Iterable[dict[str, object]]]) -> Iterator[dict[str, object]]:
     """Merge sorted runs with a loser tree.
 
     Each inner node keeps the run that lost there, so the next capture is
@@ -199,31 +217,32 @@ def merge_runs(runs: list[list[dict[str, object]]]) -> Iterator[dict[str, object
         losers[0] = winner
 
 
+def _captures(parts: list[pa.RecordBatch]) -> Iterator[dict[str, object]]:
+    """The captures of one run's slices, unpacked a few at a time."""
+    for part in parts:
+        for at in range(0, part.num_rows, 64):
+            yield from part.slice(at, 64).to_pylist()
+
+
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    runs: dict[int, list[dict[str, object]]] = {}
-    for batch in batches:
-        for capture in batch.to_pylist():
-            runs.setdefault(capture["run"], []).append(capture)
-    for run in runs.values():
-        run.sort(key=_order)  # one pass over a run that came in order
-    held: list[dict[str, object]] = []
-    for capture in merge_runs(list(runs.values())):
-        held.append(capture)
-        if len(held) == PAGES_PER_FILE:
-            yield pa.RecordBatch.from_pylist(held, ROW_TYPES)
-            held = []
-    if held:
+    """Merge a range's parts of all runs, which come sorted by run and place."""
+    runs = [_captures(run.to_batches()) for run in row_blocks(batches, ("run",))]
+    merged = merge_runs(runs)
+    while held := list(islice(merged, RUN_CAPTURES)):
         yield pa.RecordBatch.from_pylist(held, ROW_TYPES)
 
 
 def capture_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every capture in the archives of a folder, ordered by URL key, time and page id over all partitions.
+    """Every capture in the gzip archives of a folder, ordered by URL key, time and page id over all partitions.
 
     Payload size and digest are those of the full payload, also for revisits.
-    A damaged archive raises an error.
+    Archives may be compressed as a whole or record by record; either way one
+    task reads an archive from start to end. A damaged archive raises an error.
     """
-    files = spark.read.format("binaryFile").load(folder).select("path", "content")
-    runs = files.mapInArrow(_runs, CAPTURES)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = runs.repartitionByRange(parts, "url_key", "captured_at", "page_id")
+    lines = spark.read.option("lineSep", RECORD_END).text(folder)
+    pieces = lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("value"))
+    runs = stored(pieces.mapInArrow(_runs, CAPTURES), "capture_runs")
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // RANGE_CAPTURES))
+    order = ("url_key", "captured_at", "page_id", "run")
+    dealt = runs.repartitionByRange(parts, *order).sortWithinPartitions("run", *order[:3])
     return dealt.mapInArrow(_merged, CAPTURES).drop("run")

@@ -3,8 +3,10 @@
 import gzip
 import hashlib
 import random
+import re
 import time
 from base64 import b32encode
+from pathlib import Path
 
 import pytest
 
@@ -51,19 +53,48 @@ def test_an_empty_table_gives_no_captures(spark):
     assert warc.capture_history(spark, folder).count() == 0
 
 
-def test_archives_may_be_packed_by_record():
-    parts = [b"WARC/1.1\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n", b"WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"]
-    for data in (b"".join(parts), gzip.compress(b"".join(parts)), b"".join(map(gzip.compress, parts))):
-        assert [block for _, block in warc.parse_records(warc.unpacked(data))] == [b"hi", b""]
+def test_archives_may_be_packed_by_record(spark, tmp_path):
+    folder = run_folder(spark, "archives")
+    warc.write_archives(spark.createDataFrame(PAGES, SCHEMA).coalesce(1), folder)
+    want = warc.capture_history(spark, folder).collect()
+    (archive,) = Path(folder.removeprefix("file:")).glob("*.gz")
+    records = re.split(rb"(?<=\r\n\r\n)(?=WARC/1.1\r\nWARC)", gzip.decompress(archive.read_bytes()))
+    assert len(records) == len(PAGES)
+    (tmp_path / "again.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    assert warc.capture_history(spark, str(tmp_path)).collect() == want
+
+
+def test_damaged_archives_are_refused():
+    def blocks(data):
+        pieces = data.split(b"\r\n\r\n")
+        return [block for _, block in warc.parse_records(pieces if pieces[-1] else pieces[:-1])]
+
+    record = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+    assert blocks(b"".join(record % (len(b), b) for b in (b"hi", b"", b"a\r\n\r\n", b"\r\n", b"\r\n\r\n\r\n"))) == [b"hi", b"", b"a\r\n\r\n", b"\r\n", b"\r\n\r\n\r\n"]
     with pytest.raises(ValueError, match="doesn't end"):
-        list(warc.parse_records(b"WARC/1.1\r\nContent-Length: 1\r\n\r\nhi\r\n\r\n"))
+        blocks(record % (1, b"hi"))
+    with pytest.raises(ValueError, match="cut short"):
+        blocks(record % (9, b"hi"))
+
+
+def test_large_pages_and_many_small_runs(spark, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_CAPTURES", 7)
+    large = [(k, f"http://site{k % 3}.example/{k}", f"{k}\r\n\r\n" + f"line {k} é\r\n" * 300_000 + "\r" * (k % 4)) for k in range(8)]
+    pages = spark.createDataFrame(large + [(100 + k, f"http://site{k % 5}.example/", f"<p>{k % 20}") for k in range(60)], SCHEMA)
+    folder = run_folder(spark, "archives")
+    warc.write_archives(pages.repartition(4), folder, pages_per_file=3)
+    out = warc.capture_history(spark, folder).collect()
+    assert [(r.url_key, r.captured_at) for r in out] == sorted((r.url_key, r.captured_at) for r in out)
+    sizes = {r.page_id: r.payload_bytes for r in out}
+    assert len(out) == 68 and all(sizes[str(k)] == len(html.encode()) for k, _, html in large)
+    assert sum(r.record_type == "revisit" for r in out) == 40
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 5, 8, 13])
 def test_loser_tree_merges_any_number_of_runs(count):
     draws = random.Random(count)
     runs = [
-        sorted(({"url_key": draws.choice("abc"), "captured_at": str(draws.randrange(9)), "page_id": None} for _ in range(draws.randrange(12))), key=warc._order)
+        sorted(({"url_key": draws.choice("abc"), "captured_at": str(draws.randrange(9)), "page_id": None, "run": 0} for _ in range(draws.randrange(12))), key=warc._order)
         for _ in range(count)
     ]
     assert list(warc.merge_runs(runs)) == sorted((c for run in runs for c in run), key=warc._order)
