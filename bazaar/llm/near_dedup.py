@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.llm.arrays import mix64, row_blocks, split_words, text_blocks, word_hashes
+from bazaar.llm.key_filter import with_possible
 from bazaar.operators.dedupe import keep_first
 from bazaar.operators.graph import connected_components
 from bazaar.session import shared_folder, stored
@@ -200,7 +201,8 @@ def _class_groups(documents: DataFrame, classes: DataFrame, doc_id: str, text: s
     members = held.join(shared, "band").checkpoint()
 
     wanted = stored(classes.join(members.select("node").distinct(), "node", "left_semi").select("key", "node"), "candidate_texts")
-    keyed = documents.select(_document_key(doc_id, text).alias("key"), F.col(text).alias("text")).join(wanted, "key")
+    keyed = documents.select(_document_key(doc_id, text).alias("key"), F.col(text).alias("text"))
+    keyed = with_possible(keyed, "key", wanted).where("__possible").join(wanted, "key")
     schema = T.StructType([T.StructField("node", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
     sets = keep_first(keyed.select("node", "text").mapInArrow(_full_sets, schema), ["node"], [F.lit(0)]).checkpoint()
 
@@ -262,6 +264,7 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 def drop_near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with one document of each group, the ``first`` of ``near_copies``; all columns stay."""
-    dropped = near_copies(documents, doc_id, text).where("key <> first").select(F.col("key").alias("__key")).distinct()
-    keyed = documents.withColumn("__key", _document_key(doc_id, text))
-    return keyed.join(stored(dropped, "near_copies"), "__key", "left_anti").select(*documents.columns)
+    dropped = stored(near_copies(documents, doc_id, text).where("key <> first").select(F.col("key").alias("__key")).distinct(), "near_copies")
+    keyed = with_possible(documents.withColumn("__key", _document_key(doc_id, text)), "__key", dropped)
+    doubtful = keyed.where("__possible").join(dropped, "__key", "left_anti")
+    return keyed.where("not __possible").select(*documents.columns).unionAll(doubtful.select(*documents.columns))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, near_dedup
+from bazaar.llm import exact_dedup, key_filter, near_dedup
 
 LONG = " ".join(f"w{i * 7919 % 10007}" for i in range(20_000))
 ROWS = [
@@ -138,3 +138,11 @@ def test_near_copies_of_documents(spark, folder):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "documents.parquet"))
     want, _ = groups_by_brute_force([(r.doc_id, r.text) for r in docs.collect()])
     assert {r.doc_id: r.component_id for r in near_dedup.near_copies(docs).collect()} == want
+
+
+def test_the_key_filter_misses_no_listed_row(spark):
+    rows = spark.range(40_000).withColumn("key", F.unhex(F.md5(F.col("id").cast("string"))))
+    out = key_filter.with_possible(rows, "key", rows.where("id % 20 = 0").select("key")).where("__possible")
+    assert out.columns == ["id", "key", "__possible"]
+    assert out.where("id % 20 = 0").count() == 2000 and out.count() < 2100
+    assert key_filter.with_possible(rows, "key", rows.limit(0)).where("__possible").count() == 0
