@@ -104,24 +104,35 @@ def fact_preview(fact: DataFrame, n: int = 10) -> DataFrame:
 
 
 def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs, blanks and exact distinct values for every column of every table."""
+    """Rows, NULLs, blanks and exact distinct values for every column of every table.
+
+    Each table becomes (column, value) pairs, which are counted once per task
+    before they are shuffled. All figures of a column follow from its counts.
+    A table without rows has zeros.
+    """
     frames = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        entries = []
-        for i, field in enumerate(df.schema.fields):
+        values, none = [], []
+        for field in df.schema.fields:
             c = F.col(f"`{field.name}`")
-            is_text = isinstance(field.dataType, T.StringType)
-            aggs += [
-                F.count_if(c.isNull()).alias(f"__n{i}"),
-                (F.count_if(F.trim(c) == "") if is_text else F.lit(0).cast("bigint")).alias(f"__b{i}"),
-                F.countDistinct(c).alias(f"__d{i}"),
-            ]
-            entries.append((F.lit(name), F.lit(field.name), F.col("__rows"), F.col(f"__n{i}"),
-                            F.col(f"__b{i}").cast("bigint"), F.col(f"__d{i}")))
-        frames.append(_as_rows(
-            df.agg(*aggs), entries,
-            "table_name, column_name, row_count, null_count, blank_count, distinct_count",
+            if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+                c = c + F.lit(0).cast(field.dataType)  # makes -0.0 equal to 0.0, also as text
+            is_text = F.lit(isinstance(field.dataType, T.StringType)).alias("is_text")
+            column = F.lit(field.name).alias("column_name")
+            values.append(F.struct(column, is_text, c.cast("string").alias("value")))
+            none.append(F.struct(column, is_text, F.lit(None).cast("string").alias("value")))
+        counted = df.select(F.inline(F.array(*values))).groupBy("column_name", "is_text", "value").agg(
+            F.count(F.lit(1)).alias("lines"))
+        every = df.sparkSession.range(1).select(F.inline(F.array(*none))).withColumn("lines", F.lit(0).cast("bigint"))
+
+        def lines_where(condition: Column) -> Column:
+            return F.sum(F.when(condition, F.col("lines")).otherwise(0))
+
+        frames.append(counted.unionByName(every).groupBy(F.lit(name).alias("table_name"), "column_name").agg(
+            F.sum("lines").alias("row_count"),
+            lines_where(F.col("value").isNull()).alias("null_count"),
+            lines_where(F.col("is_text") & (F.trim("value") == "")).alias("blank_count"),
+            F.count("value").alias("distinct_count"),
         ))
     out = frames[0]
     for frame in frames[1:]:
