@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.operators.ranking import global_position
+from bazaar.plans.basket import frequently_bought_together
 from bazaar.plans.reports import one_per_key
 from bazaar.session import shared_folder
 
@@ -92,10 +93,37 @@ def dense_ids(values: DataFrame, column: str, name: str) -> DataFrame:
     return global_position(distinct, [F.col(column).asc()], name).withColumn(name, F.col(name).cast("int"))
 
 
+def _products_to_score(lines: DataFrame, feedback: DataFrame, k: int, partners: int) -> DataFrame:
+    """``customer_id, product_id``: a customer's own products, their partners in orders, and the ``k`` best sellers."""
+    pairs = frequently_bought_together(lines, min_orders=2)
+    directions = (("product_a", "product_b", "confidence_a_b"), ("product_b", "product_a", "confidence_b_a"))
+    both = pairs.select(F.inline(F.array(*[
+        F.struct(F.col(own).alias("product_id"), F.col(other).alias("partner"), F.col(share).alias("share"))
+        for own, other, share in directions
+    ])))
+    strongest = Window.partitionBy("product_id").orderBy(F.desc("share"), "partner")
+    near = both.withColumn("__place", F.row_number().over(strongest)).where(F.col("__place") <= partners)
+    own = feedback.select("customer_id", "product_id")
+    buyers = own.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    sellers = buyers.orderBy(F.desc("buyers"), "product_id").limit(k).agg(F.collect_list("product_id")).scalar()
+    popular = own.select("customer_id").distinct().withColumn("__sellers", sellers)
+    return (
+        own.union(own.join(near, "product_id").select("customer_id", "partner"))
+        .union(popular.select("customer_id", F.explode("__sellers")))
+        .distinct()
+    )
+
+
 def product_recommendations(
-    fact: DataFrame, k: int = 10, rank: int = 16, iterations: int = 10, seed: int = 7
+    fact: DataFrame, k: int = 10, rank: int = 16, iterations: int = 10, seed: int = 7, partners: int = 50
 ) -> DataFrame:
-    """Top ``k`` products per customer from implicit-feedback ALS on purchased units; returns are no purchases."""
+    """Top ``k`` products per customer from implicit-feedback ALS on purchased units; returns are no purchases.
+
+    The model scores what a customer bought, the ``partners`` products most
+    often ordered together with each of those, and the ``k`` products with
+    most buyers. So the work grows with purchases, not with customers times
+    products, and every customer gets ``k`` products if there are as many.
+    """
     shared_folder(fact.sparkSession)
     bought = F.col("quantity").isNull() | (F.col("quantity") > 0)
     lines = fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & bought)
@@ -109,10 +137,13 @@ def product_recommendations(
               maxIter=iterations, regParam=0.05, alpha=2.0, seed=seed, coldStartStrategy="drop",
               nonnegative=True, checkpointInterval=5)
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("pos", "rec"))
-    return recs.join(users, "user").join(items, F.col("rec.item") == F.col("item")).select(
-        "customer_id",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        "product_id",
-        F.col("rec.rating").cast("double").alias("score"),
+    tastes = users.join(model.userFactors.toDF("user", "taste"), "user").select("customer_id", "taste")
+    traits = items.join(model.itemFactors.toDF("item", "traits"), "item").select("product_id", "traits")
+    products = F.zip_with("taste", "traits", lambda x, y: x.cast("double") * y)
+    scored = _products_to_score(lines, feedback, k, partners).join(traits, "product_id").join(tastes, "customer_id").select(
+        "customer_id", "product_id", F.aggregate(products, F.lit(0.0), lambda total, x: total + x).alias("score")
+    )
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "customer_id", "rank", "product_id", "score"
     )

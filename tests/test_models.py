@@ -54,9 +54,36 @@ def test_forecast_of_known_weeks(spark):
     assert sum(r.forecast_units for r in out) == pytest.approx(sum(mondays.values()))
 
 
+PURCHASES = "transaction_id string, customer_id string, product_id string, quantity int"
+
+
+def test_recommendations_find_held_out_purchases_that_best_sellers_miss(spark):
+    # Made-up shoppers of four tastes, with twelve products each; everyone lacks three products of their taste.
+    rows, held_out = [], set()
+    for shopper in range(80):
+        taste = shopper % 4
+        missing = {(shopper // 4 + step) % 12 for step in (0, 4, 8)}
+        held_out |= {(f"c{shopper}", f"p{taste}-{n}") for n in missing}
+        bought = [n for n in range(12) if n not in missing]
+        rows += [(f"o{shopper}-{at // 3}", f"c{shopper}", f"p{taste}-{n}", 1) for at, n in enumerate(bought)]
+    fact = spark.createDataFrame(rows, PURCHASES)
+    recs = models.product_recommendations(fact, k=12, rank=4, iterations=5)
+    found = {(r.customer_id, r.product_id) for r in recs.collect()}
+    buyers = fact.groupBy("product_id").agg(F.countDistinct("customer_id").alias("n")).orderBy(F.desc("n"), "product_id")
+    popular = {r.product_id for r in buyers.limit(12).collect()}
+    assert len(found & held_out) > 0.9 * len(held_out) > 2 * sum(p in popular for _, p in held_out)
+
+
+def test_recommendations_do_not_score_every_customer_with_every_product(spark):
+    rows = [(f"o{n // 2}", f"c{n // 4}", f"p{n % 7}", 1) for n in range(40)]
+    recs = models.product_recommendations(spark.createDataFrame(rows, PURCHASES), k=2, rank=2, iterations=1)
+    plan = recs._jdf.queryExecution().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
 def test_returns_are_no_purchases(spark):
-    rows = [("c1", "p1", 2), ("c1", "p2", -1), ("c2", "p1", 1), ("c2", "p3", 1)]
-    fact = spark.createDataFrame(rows, "customer_id string, product_id string, quantity int")
+    rows = [("o1", "c1", "p1", 2), ("o1", "c1", "p2", -1), ("o2", "c2", "p1", 1), ("o2", "c2", "p3", 1)]
+    fact = spark.createDataFrame(rows, PURCHASES)
     found = models.product_recommendations(fact, k=3, rank=2, iterations=2).collect()
     assert "p2" not in {r.product_id for r in found}
 
@@ -66,6 +93,6 @@ def test_recommendations_are_ten_distinct_known_products(spark, star):
     per_customer = recs.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("product_id").alias("d"),
         F.min("rank").alias("lo"), F.max("rank").alias("hi"))
-    assert per_customer.where("n != d OR n > 10 OR lo != 1").count() == 0
+    assert per_customer.where("n != d OR n != 10 OR lo != 1 OR hi != 10").count() == 0
     known = star.fact.select("product_id").distinct()
     assert recs.join(known, "product_id", "left_anti").count() == 0
