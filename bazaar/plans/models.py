@@ -93,8 +93,8 @@ def dense_ids(values: DataFrame, column: str, name: str) -> DataFrame:
     return global_position(distinct, [F.col(column).asc()], name).withColumn(name, F.col(name).cast("int"))
 
 
-def _products_to_score(lines: DataFrame, feedback: DataFrame, k: int, partners: int) -> DataFrame:
-    """``customer_id, product_id``: a customer's own products, their partners in orders, and the ``k`` best sellers."""
+def _products_to_score(lines: DataFrame, ratings: DataFrame, items: DataFrame, k: int, partners: int) -> DataFrame:
+    """``user, item``: a customer's own products, their partners in orders, and the ``k`` best sellers."""
     pairs = frequently_bought_together(lines, min_orders=2)
     directions = (("product_a", "product_b", "confidence_a_b"), ("product_b", "product_a", "confidence_b_a"))
     both = pairs.select(F.inline(F.array(*[
@@ -103,13 +103,15 @@ def _products_to_score(lines: DataFrame, feedback: DataFrame, k: int, partners:
     ])))
     strongest = Window.partitionBy("product_id").orderBy(F.desc("share"), "partner")
     near = both.withColumn("__place", F.row_number().over(strongest)).where(F.col("__place") <= partners)
-    own = feedback.select("customer_id", "product_id")
-    buyers = own.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    sellers = buyers.orderBy(F.desc("buyers"), "product_id").limit(k).agg(F.collect_list("product_id")).scalar()
-    popular = own.select("customer_id").distinct().withColumn("__sellers", sellers)
+    of_partner = items.select(F.col("product_id").alias("partner"), F.col("item").alias("near"))
+    near = near.join(items, "product_id").join(of_partner, "partner").select("item", "near")
+    own = ratings.select("user", "item")
+    buyers = own.groupBy("item").agg(F.count(F.lit(1)).alias("buyers"))
+    sellers = buyers.orderBy(F.desc("buyers"), "item").limit(k).agg(F.collect_list("item")).scalar()
+    popular = own.select("user").distinct().withColumn("__sellers", sellers)
     return (
-        own.union(own.join(near, "product_id").select("customer_id", "partner"))
-        .union(popular.select("customer_id", F.explode("__sellers")))
+        own.union(own.join(near, "item").select("user", "near"))
+        .union(popular.select("user", F.explode("__sellers")))
         .distinct()
     )
 
@@ -137,13 +139,13 @@ def product_recommendations(
               maxIter=iterations, regParam=0.05, alpha=2.0, seed=seed, coldStartStrategy="drop",
               nonnegative=True, checkpointInterval=5)
     model = als.fit(ratings)
-    tastes = users.join(model.userFactors.toDF("user", "taste"), "user").select("customer_id", "taste")
-    traits = items.join(model.itemFactors.toDF("item", "traits"), "item").select("product_id", "traits")
     products = F.zip_with("taste", "traits", lambda x, y: x.cast("double") * y)
-    scored = _products_to_score(lines, feedback, k, partners).join(traits, "product_id").join(tastes, "customer_id").select(
-        "customer_id", "product_id", F.aggregate(products, F.lit(0.0), lambda total, x: total + x).alias("score")
-    )
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "customer_id", "rank", "product_id", "score"
+    scored = (
+        _products_to_score(lines, ratings, items, k, partners)
+        .join(model.itemFactors.toDF("item", "traits"), "item")
+        .join(model.userFactors.toDF("user", "taste"), "user")
+        .select("user", "item", F.aggregate(products, F.lit(0.0), lambda total, x: total + x).alias("score"))
     )
+    best = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    top = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return top.join(users, "user").join(items, "item").select("customer_id", "rank", "product_id", "score")
