@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.llm.arrays import mix64, row_blocks, split_words, text_blocks, word_hashes
-from bazaar.llm.key_filter import with_possible
+from bazaar.operators.key_filter import with_possible
 from bazaar.operators.dedupe import keep_first
 from bazaar.operators.graph import connected_components
 from bazaar.session import shared_folder, stored

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bazaar.llm import exact_dedup, key_filter, near_dedup
+from bazaar.llm import exact_dedup, near_dedup
+from bazaar.operators import key_filter
 
 LONG = " ".join(f"w{i * 7919 % 10007}" for i in range(20_000))
 ROWS = [

@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from bazaar.operators.dedupe import keep_latest, keep_latest_of_few, split_repeated
 from bazaar.operators.graph import bipartite_components, connected_components
 from bazaar.operators.ranking import global_position
 from bazaar.plans import loads
@@ -149,3 +150,18 @@ def test_global_position_is_an_exact_total_order(spark):
     got = {r.id: r.position for r in global_position(df, [F.col("score").desc(), F.col("id")], "position").collect()}
     want = {id_: i for i, (id_, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
     assert got == want
+
+
+def test_only_lines_that_can_have_a_repeat_are_ranked(spark):
+    key = ["order_id", "item_seq"]
+    once = [("f1", 1, f"O{i}", "1", "1") for i in range(500)]
+    several = [("f1", 1, "A", "1", "1"), ("f2", 5, "A", "1", "3"), ("f1", 1, None, "1", "1"), ("f1", 2, None, "1", "2"), ("f1", 2, None, None, "2")]
+    path = run_folder(spark, "repeats")
+    lines(spark, once + several).write.parquet(path)
+    stored = spark.read.parquet(path)
+    alone, others = split_repeated(stored, key)
+    assert alone.count() + others.count() == len(once + several) and others.count() < 10
+    assert others.where("order_id = 'A' or order_id is null and item_seq = '1'").count() == 4
+    got, want = (keep(stored, key, "landed_at", ORDER_ITEM_FIELDS) for keep in (keep_latest_of_few, keep_latest))
+    assert got.count() == want.count() == 503
+    assert got.exceptAll(want).count() == 0
