@@ -1,12 +1,14 @@
 """Model jobs have no single right answer; these tests check their contracts and quality."""
 
 import datetime as dt
+import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from bazaar.jobs import insights
-from bazaar.plans import models
+from bazaar.plans import models, reports
 from bazaar.plans.star import Star
 from tests.compare import data_dir
 
@@ -16,6 +18,37 @@ def star(spark):
     return Star(spark, data_dir("sf0.01"))
 
 
+def counting_reads(rows):
+    """``rows`` in one partition, and a folder that gets a file each time they are computed."""
+    folder = tempfile.mkdtemp(prefix="reads-", dir="/tmp")
+
+    def read(batches):
+        os.close(tempfile.mkstemp(dir=folder)[0])
+        yield from batches
+
+    return rows.coalesce(1).mapInPandas(read, rows.schema), folder
+
+
+def test_segments_compute_their_input_once(spark):
+    customers = spark.range(60).selectExpr(
+        "concat('C', id) as customer_id", "cast(id % 50 as int) as recency_days", "id % 7 + 1 as frequency", "id * 100 as monetary"
+    )
+    rows, folder = counting_reads(customers)
+    assert models.customer_segments(rows.repartition(2)).count() == 60
+    assert len(os.listdir(folder)) == 1
+
+
+def test_product_performance_computes_the_fact_once(spark):
+    fact = spark.range(60).selectExpr(
+        "concat('P', id % 9) as product_id", "concat('C', id % 5) as customer_id", "cast(id % 3 as int) as quantity",
+        "id as net_amount_inr", "date'2025-01-01' as transaction_date"
+    )
+    rows, folder = counting_reads(fact)
+    products = spark.createDataFrame([("P1", "Toys"), ("P2", "Toys")], "product_id string, category_name string")
+    assert reports.product_performance(rows, products).count() == 9
+    assert len(os.listdir(folder)) == 1
+
+
 def test_segments_cover_every_scored_customer(spark):
     out = insights.customer_segments(spark, data_dir("sf0.01"))
     rows = out.collect()
