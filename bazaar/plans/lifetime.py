@@ -20,17 +20,17 @@ ROUNDS = 6
 REACH = (-2, -1, 0, 1, 2)
 
 
-def _histories(fact: DataFrame, last: date) -> DataFrame:
-    """Per customer: orders, days since the first, INR spend, and sums over orders of their value and its square."""
-    orders = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "transaction_id").agg(
+def _histories(fact: DataFrame) -> DataFrame:
+    """Per customer (unknown ones as one): orders, first and last order date, INR spend, and sums over orders of their value and its square."""
+    orders = fact.groupBy("customer_id", "transaction_id").agg(
         F.sum(NET).cast("double").alias("value"), F.min("transaction_date").alias("first"), F.max("transaction_date").alias("latest")
     )
     known = F.when(F.col("transaction_id").isNotNull(), F.coalesce("value", F.lit(0.0)))
     return orders.groupBy("customer_id").agg(
-        F.count("transaction_id").alias("orders"), F.datediff(F.lit(last), F.min("first")).alias("days"),
+        F.count("transaction_id").alias("orders"), F.min("first").alias("first"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("spend"), F.coalesce(F.sum(known), F.lit(0.0)).alias("values"),
         F.coalesce(F.sum(known * known), F.lit(0.0)).alias("squares"), F.max("latest").alias("latest"),
-    ).where(F.col("latest").isNotNull())
+    )
 
 
 def fit_rates(histories: DataFrame) -> tuple[float, float]:
@@ -75,9 +75,14 @@ def fit_values(histories: DataFrame) -> tuple[float, float]:
 
 
 def lifetime_value(fact: DataFrame, horizon: int = 180) -> DataFrame:
-    """``customer_id, expected_orders, expected_spend_inr`` for the ``horizon`` days after the fact's last date."""
-    last = fact.agg(F.max("transaction_date")).first()[0]
-    histories = _histories(fact, last or date(1970, 1, 1)).checkpoint()
+    """``customer_id, expected_orders, expected_spend_inr`` for the ``horizon`` days after the fact's last date.
+
+    The fact is read once: its last date is the latest of all histories.
+    """
+    every = _histories(fact).checkpoint()
+    last = every.agg(F.max("latest")).first()[0]
+    known = every.where(F.col("customer_id").isNotNull() & F.col("latest").isNotNull())
+    histories = known.withColumn("days", F.datediff(F.lit(last or date(1970, 1, 1)), "first"))
     shape, scale = fit_rates(histories)
     mean, weight = fit_values(histories)
     rate = (F.greatest(F.col("orders") - 1, F.lit(0)) + shape) / (F.col("days") + scale)

@@ -106,3 +106,16 @@ def test_value_of_few_customers_or_none(spark):
     assert set(found) == {"a", "b"}
     assert all(v is not None and v >= 0 for pair in found.values() for v in pair)
     assert lifetime.lifetime_value(few.limit(0)).count() == 0
+
+
+def test_value_reads_the_order_lines_once(spark):
+    schema = "customer_id string, transaction_id string, transaction_date date, net_amount_inr bigint"
+    lines = spark.createDataFrame([("a", "o1", DAY, 10), ("b", "o2", DAY, 7), (None, "o3", DAY, 1)], schema)
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(day):
+        seen.add(1)
+        return day
+
+    lifetime.lifetime_value(lines.withColumn("transaction_date", F.udf(read, "date")("transaction_date"))).collect()
+    assert seen.value == 3
