@@ -56,3 +56,20 @@ def test_checks_name_each_failing_field_once_in_order(spark):
     assert rows[0].failed_fields == []
     assert rows[1].failed_fields == ["dt", "order_id", "item_seq", "product_id", "quantity", "unit_price",
                                      "tax_amount"]
+
+
+def test_quarantine_writes_both_outcomes_without_sorting(spark, monkeypatch):
+    from bazaar.sources.storage import Lakehouse
+
+    name, replace, allowed = "spark.sql.maxConcurrentOutputFileWriters", Lakehouse.replace, []
+    before = spark.conf.get(name)
+
+    def noted(lake, *args, partition_by=()):
+        if partition_by:
+            allowed.append(spark.conf.get(name))
+        return replace(lake, *args, partition_by=partition_by)
+
+    monkeypatch.setattr(Lakehouse, "replace", noted)
+    assert audits.order_items_quarantine(spark, data_dir("odd")).count() > 0
+    assert allowed == ["2"]
+    assert spark.conf.get(name) == before
