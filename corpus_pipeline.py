@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.llm import exact_dedup, language, mixing, near_dedup, pieces
-from bazaar.session import run_folder
+from bazaar.session import run_folder, use_small_batches
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -17,6 +17,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Where no document has a language, only those without a letter go.
     """
+    use_small_batches(spark)
     model = language.train_languages(docs)
     found = language.identify_languages(docs, model, lang="__lang_pred", score="__score", known="__known")
     return found.where("__known").select(*docs.columns)
@@ -24,11 +25,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts stays."""
+    use_small_batches(spark)
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares at least 75 % of its five-word shingles stays."""
+    use_small_batches(spark)
     return near_dedup.drop_near_copies(docs)
 
 
@@ -39,6 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as the ids of its SentencePiece pieces."""
+    use_small_batches(spark)
     return pieces.encode_documents(docs, pieces.load_vocabulary())
 
 

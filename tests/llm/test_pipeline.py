@@ -44,3 +44,13 @@ def test_stages_take_empty_tables_and_nulls(spark):
             kept = stage(spark, kept, "").checkpoint()
         assert kept.count() == count
         assert corpus_pipeline.mix_sources(spark, kept, "").columns == documents.columns
+
+
+def test_stages_hand_texts_to_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    documents = spark.createDataFrame([(1, "one two", "en", "a", 7)], "doc_id long, text string, lang string, source string, n_chars long")
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10000")
+    assert corpus_pipeline.encode_pieces(spark, documents, "").count() == 1
+    assert spark.conf.get(name) == "1000"
+    spark.conf.set(name, before)
