@@ -114,6 +114,16 @@ def test_recommendations_do_not_score_every_customer_with_every_product(spark):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_partners_that_cannot_be_recommended_are_dropped_when_scored(spark):
+    own = spark.createDataFrame([(1, 10, [1.0, 2.0]), (2, 10, [0.0, 1.0])], "user int, item int, taste array<float>")
+    near = spark.createDataFrame([(10, 11), (10, 12), (10, 13)], "item int, near int")
+    traits = spark.createDataFrame([(11, [1.0, 1.0]), (12, [2.0, 0.0]), (13, [0.5, 0.5])], "item int, traits array<float>")
+    best = spark.createDataFrame([(1, 10, 9.0, 1), (1, 14, 2.0, 2), (2, 10, 9.0, 1)], "user int, item int, score double, rank int")
+    kept = models.partners_within_reach(own, near, traits, best, k=2, rank=2)
+    # The first user's second best scores 2; the second user has only one product yet.
+    assert {tuple(r) for r in kept.collect()} == {(1, 11, 3.0), (1, 12, 2.0), (2, 11, 1.0), (2, 12, 0.0), (2, 13, 0.5)}
+
+
 def test_returns_are_no_purchases(spark):
     rows = [("o1", "c1", "p1", 2), ("o1", "c1", "p2", -1), ("o2", "c2", "p1", 1), ("o2", "c2", "p3", 1)]
     fact = spark.createDataFrame(rows, PURCHASES)
