@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from bazaar.llm.arrays import text_blocks, utf8_bytes
 from bazaar.operators.dedupe import keep_first
+from bazaar.operators.key_filter import with_possible
 from bazaar.session import run_folder, shared_folder
 
 SHORTEST = 256
@@ -125,8 +126,8 @@ def exact_copies(
 def drop_exact_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with one row per distinct text, as ``exact_copies`` keeps them; all columns stay.
 
-    Only what goes is looked up, so texts stay where they are as long as that
-    list is small enough for Spark to broadcast.
+    Only what goes is looked up. Texts that surely aren't on that list stay
+    where they are, however long it is.
     """
     copies = exact_copies(documents, doc_id, text).where("group_size > 1")
     path = run_folder(documents.sparkSession, "exact_copies")
@@ -138,9 +139,11 @@ def drop_exact_copies(documents: DataFrame, doc_id: str = "doc_id", text: str =
     )
     listed = documents.sparkSession.read.parquet(path)  # a stored table, whose size Spark knows before it plans the join
     digest = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256))
-    marked = documents.withColumns({"__id": F.col(doc_id), "__digest": digest})
-    found = marked.join(listed, F.col("__id").eqNullSafe(F.col("__own")) & (F.col("__digest") == F.col("__text")), "left")
-    alone = found.where("__kept is null").select(*documents.columns)
+    marked = documents.withColumns({"__id": F.col(doc_id), "__digest": digest}).withColumn("__key", F.xxhash64("__id", "__digest"))
+    marked = with_possible(marked, "__key", listed.select(F.xxhash64("__own", "__text").alias("__key")))
+    same = F.col("__id").eqNullSafe(F.col("__own")) & (F.col("__digest") == F.col("__text"))
+    found = marked.where("__possible").join(listed, same, "left")
+    alone = marked.where("not __possible").select(*documents.columns).unionAll(found.where("__kept is null").select(*documents.columns))
     if listed.where("__kept").isEmpty():
         return alone
     # Rows that repeat the id and text of a kept one: one of each stays.

@@ -63,6 +63,21 @@ def test_dropping_exact_copies_keeps_all_columns(spark):
     assert exact_dedup.drop_exact_copies(rows.limit(0)).count() == 0
 
 
+def test_only_copies_are_moved_to_look_them_up(spark):
+    texts = spark.range(0, 2000, 1, 4).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.least("id", F.lit(1989))).alias("text"), F.spark_partition_id().alias("place")
+    )
+    rows = texts.localCheckpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the list were too long to broadcast
+    try:
+        out = exact_dedup.drop_exact_copies(rows).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.doc_id for r in out) == [*range(1989), 1999]
+    assert all(r.now == r.place for r in out)
+
+
 def shingles(text):
     lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
