@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar.jobs import builds
+from bazaar.plans import gold, loads
 from bazaar.plans.refresh import ORDER, Refresh
 from bazaar.session import run_folder
+from bazaar.sources.feeds import ORDER_ITEM_FIELDS
 from bazaar.sources.storage import Lakehouse, SchemaConflict
 from tests.compare import data_dir
 
@@ -104,3 +106,32 @@ def test_monthly_reads_prune_other_partitions(spark, lake):
     assert "PartitionFilters: [isnotnull(transaction_month" in plan
     total = stored.count()
     assert sum(r.row_count for r in loads.partition_report(stored).collect()) == total
+
+
+def raw_lines(spark, count):
+    """Order lines made up for the test: all in three months but each tenth, which has no date."""
+    values = {
+        "order_id": F.concat(F.lit("o"), F.col("id")), "item_seq": F.lit("1"), "quantity": F.lit("1"),
+        "dt": F.when(F.col("id") % 10 > 0, F.concat(F.lit("2025-0"), F.col("id") % 3 + 1, F.lit("-05"))),
+    }
+    fields = [values.get(c, F.lit(None)).cast("string").alias(c) for c in ORDER_ITEM_FIELDS]
+    return spark.range(count).select(*fields, F.lit("f").alias("landing_file"), F.lit(datetime(2025, 4, 1)).alias("landed_at"))
+
+
+def test_compaction_moves_no_rows_between_tasks(spark, monkeypatch):
+    plans = []
+
+    class Watched(Lakehouse):
+        def replace(self, df, *args, **options):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().replace(df, *args, **options)
+
+    lake = Watched(spark, run_folder(spark, "test"), namespace=f"t{uuid.uuid4().hex[:8]}_")
+    fact = gold.fact_from_raw(raw_lines(spark, 300)).withColumn(loads.MONTH, F.date_format("transaction_date", "yyyy-MM"))
+    small = lake.replace(fact.repartition(6), "gold", "small", partition_by=[loads.MONTH])
+    for opening in (loads.OPENING_BYTES, 64 << 20):  # months rewritten by one task, and each by its own
+        monkeypatch.setattr(loads, "OPENING_BYTES", opening)
+        report = {r.month: (r.row_count, r.files_before, r.files_after) for r in loads.compact_months(lake, "small", "large").collect()}
+        assert report == {None: (30, 6, 1), "2025-01": (90, 6, 1), "2025-02": (90, 6, 1), "2025-03": (90, 6, 1)}
+        assert "Exchange" not in plans[-1]
+        assert lake.table("gold", "large").exceptAll(small.select(*lake.table("gold", "large").columns)).isEmpty()
