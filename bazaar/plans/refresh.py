@@ -17,10 +17,16 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.plans import bronze, gold, silver
+from bazaar.session import scans_of
 from bazaar.sources.feeds import parquet_feeds
 from bazaar.sources.storage import LAYERS, Lakehouse
 
 
+# A task sorts the fact lines that it reads, so silver order lines are stored in files of bounded length and read few at a time.
+LINES_PER_FILE = 1_000_000
+SORTED_BYTES = 32 << 20
+
+
 @dataclass(frozen=True)
 class Build:
     layer: str
@@ -121,12 +127,15 @@ class Refresh:
         for need in build.needs:
             self.stored(need)
         df = build.make(self)
-        if build.merge_schema:
-            out = self.lakehouse.replace_merging_schema(df, build.layer, build.table)
-        else:
-            out = self.lakehouse.replace(df, build.layer, build.table)
         if name == "fact_order_items":
+            with scans_of(self.spark, SORTED_BYTES):
+                out = self.lakehouse.replace(df, build.layer, build.table)
             self._check_fact(out)
+        elif build.merge_schema:
+            rows_per_file = LINES_PER_FILE if name == "silver_order_items" else 0
+            out = self.lakehouse.replace_merging_schema(df, build.layer, build.table, rows_per_file)
+        else:
+            out = self.lakehouse.replace(df, build.layer, build.table)
         return out
 
     def _check_fact(self, fact: DataFrame) -> None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar.jobs import builds
-from bazaar.plans import gold, loads
+from bazaar.plans import gold, loads, refresh
 from bazaar.plans.refresh import ORDER, Refresh
 from bazaar.session import run_folder
 from bazaar.sources.feeds import ORDER_ITEM_FIELDS
@@ -135,3 +135,11 @@ def test_compaction_moves_no_rows_between_tasks(spark, monkeypatch):
         assert report == {None: (30, 6, 1), "2025-01": (90, 6, 1), "2025-02": (90, 6, 1), "2025-03": (90, 6, 1)}
         assert "Exchange" not in plans[-1]
         assert lake.table("gold", "large").exceptAll(small.select(*lake.table("gold", "large").columns)).isEmpty()
+
+
+def test_a_task_sorts_few_fact_lines(spark, lake, monkeypatch):
+    monkeypatch.setattr(refresh, "LINES_PER_FILE", 50)
+    monkeypatch.setattr(refresh, "SORTED_BYTES", 20_000)
+    fact = Refresh(spark, "", lake, reader=lambda name: raw_lines(spark, 1000)).stored("fact_order_items")
+    files = fact.groupBy("_metadata.file_path").count()
+    assert fact.count() == 1000 and files.agg(F.max("count")).first()[0] <= 50
